@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import campaigns, contacts, loading, orders
+from marquee.plans import campaigns, contacts, loading, orders, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -268,3 +268,54 @@ def reconcile_tickets_by_campaign(spark: SparkSession, data_dir: str) -> DataFra
 def sales_without_crm_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     return orders.sales_without_crm_ids(run.linked_sales(), run.sales_campaigns())
+
+
+# Reports ------------------------------------------------------------------------
+def distinct_buyers_per_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.distinct_buyers_per_show(_run(spark, data_dir).facts())
+
+
+def show_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return reports.show_attendance_summary(run.facts(), run.event_keys())
+
+
+def production_revenue_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.production_revenue_by_class(_run(spark, data_dir).facts(with_class=True))
+
+
+def buyer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.buyer_history(_run(spark, data_dir).facts())
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_buyers(_run(spark, data_dir).facts())
+
+
+def household_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return reports.household_rollup(run.facts(), run.inputs.crm_contacts)
+
+
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.address_history(_run(spark, data_dir).facts())
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.order_size_distribution(_run(spark, data_dir).facts())
+
+
+def refund_lines_by_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.refund_lines_by_show(_run(spark, data_dir).facts())
+
+
+def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_sales_lines(read_table(spark, data_dir, "ticket_sales"))
+
+
+def crm_ticket_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.crm_ticket_duplicates(read_table(spark, data_dir, "crm_tickets"))
+
+
+def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_sales_lines(read_table(spark, data_dir, "ticket_sales"))

@@ -244,23 +244,6 @@ SELECT account_id AS AccountId, order_id AS OrderID, campaign_id AS CampaignId,
 FROM opp
 """
 
-_LINKED_OPPS_CTE = f"""{_OPPS_CTE},
-lo AS (SELECT ol.line_no, opp.order_id,
-              CASE WHEN opp.order_id % 97 <> 0 THEN 'OP' || opp.order_id END AS opportunity_id
-       FROM ol LEFT JOIN opp ON ol.contact_id IS NOT DISTINCT FROM opp.contact_id
-                            AND ol.campaign_id IS NOT DISTINCT FROM opp.campaign_id
-                            AND ol.legacy_order_id IS NOT DISTINCT FROM opp.legacy_order_id
-                            AND ol.date IS NOT DISTINCT FROM opp.date)"""
-
-LINK_OPPORTUNITIES_SQL = f"WITH {_LINKED_OPPS_CTE} SELECT * FROM lo"
-
-BUILD_TICKETS_SQL = f"""
-WITH {_LINKED_OPPS_CTE}
-SELECT s.line_no, lk.account_id, lk.contact_id, lo.opportunity_id, bc.campaign_id,
-       s.ticket_class AS ticket_type, s.date_attending AS date, lk.first_name, lk.last_name, s.amount, lk.email
-FROM s JOIN lk USING (line_no) JOIN bc USING (line_no) JOIN lo USING (line_no)
-"""
-
 RECONCILE_TICKETS_BY_CAMPAIGN_SQL = f"""
 WITH e AS (SELECT campaign_id, count(*) AS n FROM ({BUILD_CAMPAIGNS_SQL}) GROUP BY ALL),
 l AS (SELECT campaign_id, count(*) AS n FROM crm_tickets GROUP BY ALL)
