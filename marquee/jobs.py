@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import campaigns, contacts, loading, orders, reports
+from marquee.plans import campaigns, contacts, estimates, loading, orders, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -319,3 +319,20 @@ def crm_ticket_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_sales_lines(read_table(spark, data_dir, "ticket_sales"))
+
+
+# Estimates and samples ------------------------------------------------------------
+def approx_distinct_buyers_by_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_by_show(_run(spark, data_dir).facts())
+
+
+def approx_amount_quantiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_amount_quantiles_by_class(_run(spark, data_dir).facts(with_class=True))
+
+
+def approx_top_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_emails(_run(spark, data_dir).facts())
+
+
+def sample_sales_by_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sample_sales_by_show(_run(spark, data_dir).facts())

@@ -10,6 +10,8 @@ overwrites only its own stage folders.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from marquee.plans import campaigns, contacts, loading, orders
 from marquee.sources.staging import commit_stage, new_work_dir, read_staged
 from marquee.sources.tables import MigrationInputs
 
+log = logging.getLogger(__name__)
+
 
 class MigrationRun:
     """Stages of one migration over one set of inputs."""
@@ -38,6 +42,7 @@ class MigrationRun:
         self.resume = resume
         self.config = config or MigrationConfig()
         self._stages: dict[str, DataFrame] = {}
+        self._facts: dict[bool, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **kwargs) -> "MigrationRun":
@@ -51,7 +56,9 @@ class MigrationRun:
         if name not in self._stages:
             df = read_staged(self.spark, self.path(name)) if self.resume else None
             if df is None:
+                started = time.monotonic()
                 df = commit_stage(build(), self.path(name), partition_by)
+                log.info("stage %s staged in %.2fs", name, time.monotonic() - started)
             self._stages[name] = df
         return self._stages[name]
 
@@ -73,8 +80,10 @@ class MigrationRun:
 
     def facts(self, with_class: bool = False) -> DataFrame:
         """Every export line with typed helper columns (not staged: a narrow projection)."""
-        rules = self.inputs.label_rules if with_class else None
-        return loading.sales_facts(self.inputs.ticket_sales, rules)
+        if with_class not in self._facts:
+            rules = self.inputs.label_rules if with_class else None
+            self._facts[with_class] = loading.sales_facts(self.inputs.ticket_sales, rules)
+        return self._facts[with_class]
 
     # Stage 2: contacts -------------------------------------------------------
     def golden_contacts(self) -> DataFrame:

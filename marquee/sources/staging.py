@@ -50,22 +50,21 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame | None:
-    """The staged table at ``path`` if its stage committed, else None."""
+    """The staged table at ``path`` if its write committed, else None.
+
+    A Parquet write creates ``_SUCCESS`` only when the job commits, so a
+    folder left by a stopped write is never mistaken for a finished stage.
+    """
     try:
-        marker = spark.read.json(f"{path}/_committed")
-        if marker.limit(1).count() == 0:
-            return None
-        return spark.read.parquet(f"{path}/data")
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def commit_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Stage ``df`` under ``path`` and mark it committed, so a resumed run reuses it."""
-    spark = df.sparkSession
-    staged = stage_table(df, f"{path}/data", partition_by)
-    spark.createDataFrame([(path,)], "stage string").write.mode("overwrite").json(f"{path}/_committed")
-    return staged
+    """Stage ``df`` under ``path``; a resumed run reuses it once the write has committed."""
+    return stage_table(df, path, partition_by)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
