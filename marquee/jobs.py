@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import campaigns, contacts, estimates, loading, orders, reports
+from marquee.plans import campaigns, contacts, estimates, loading, models, orders, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -336,3 +336,17 @@ def approx_top_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sales_by_show(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sample_sales_by_show(_run(spark, data_dir).facts())
+
+
+def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.household_components(_run(spark, data_dir).facts())
+
+
+# Learned helpers ------------------------------------------------------------------
+def ticket_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.ticket_label_classifier(read_table(spark, data_dir, "ticket_sales"),
+                                          read_table(spark, data_dir, "label_rules"))
+
+
+def repeat_buyer_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.repeat_buyer_propensity(_run(spark, data_dir).facts())

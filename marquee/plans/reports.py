@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_present, match_key, sale_time
+from marquee.operators.graph import hub_components
 from marquee.operators.numbering import value_buckets
 from marquee.operators.quality import identical_groups
 from marquee.plans.campaigns import EVENT_TRIPLE, _EVENTS_CTE, _triple_join
@@ -302,3 +303,18 @@ h AS (SELECT line_no, sale_time, max(sale_time) OVER (ORDER BY line_no ROWS BETW
 SELECT line_no, sale_time, date_diff('minute', sale_time, high)::BIGINT AS lag_minutes
 FROM h WHERE sale_time < high
 """
+
+
+def household_components(facts: DataFrame) -> DataFrame:
+    """Emails grouped into households: connected through shared (address line 1, zip)."""
+    keyed = facts.filter(F.col("email_key").isNotNull())
+    has_address = is_present("address_line_1") & is_present("zip")
+    memberships = keyed.filter(has_address).select(
+        F.col("email_key").alias("node"),
+        F.struct(match_key("address_line_1").alias("a"), match_key("zip").alias("z")).alias("hub"),
+    )
+    labels = hub_components(keyed.select(F.col("email_key").alias("node")), memberships)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("email"), F.col("component").alias("household"), "members"
+    )
