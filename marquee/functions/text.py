@@ -108,3 +108,21 @@ def unreadable(raw: ColumnOrName, parsed: Column) -> Column:
     """True when raw text is present after trimming but ``parsed`` could not read it."""
     r = _col(raw)
     return r.isNotNull() & (F.trim(r) != F.lit("")) & parsed.isNull()
+
+
+def sale_instant(c: ColumnOrName) -> Column:
+    """The sale time's wall clock as a UTC TIMESTAMP, for event-time windows and watermarks."""
+    v = _col(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(v, SALE_TIME_PATTERN, i).cast("int")
+
+    return F.when(
+        v.rlike(SALE_TIME_PATTERN),
+        F.try_make_timestamp(part(3), part(1), part(2), part(4), part(5), F.lit(0), F.lit("UTC")),
+    )
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """The UTC calendar day of a TIMESTAMP, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -9,6 +9,7 @@ folder) and returns the result as a DataFrame.  Stage logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.plans import campaigns, contacts, estimates, loading, models, orders, reports
 from marquee.plans.run import MigrationRun
@@ -17,7 +18,9 @@ from marquee.sources.schemas import (
     CONTACT_COLUMNS,
     RAW_SALES_SCHEMA,
 )
+from marquee.sources.staging import new_work_dir
 from marquee.sources.tables import read_table
+from marquee.streaming.contacts import ContactTable
 from pyspark.sql.types import (
     DecimalType,
     LongType,
@@ -350,3 +353,12 @@ def ticket_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyer_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.repeat_buyer_propensity(_run(spark, data_dir).facts())
+
+
+def incremental_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the contact table from lines up to the median line number, then merge the rest."""
+    sales = read_table(spark, data_dir, "ticket_sales")
+    cutoff = sales.agg(F.percentile_approx("line_no", 0.5, 10_000)).first()[0]
+    table = ContactTable(spark, new_work_dir(spark, "contact-table"))
+    table.create(sales.filter(F.col("line_no") <= cutoff), f"lines<={cutoff}")
+    return table.merge(sales.filter(F.col("line_no") > cutoff), f"lines>{cutoff}")

@@ -39,20 +39,47 @@ def _latest(present: Column, fields: list[str]) -> Column:
     )
 
 
-def golden_contacts(sales: DataFrame) -> DataFrame:
-    """One row per email key from ``sales_facts`` lines: best name, address and phone."""
-    keyed = sales.filter(F.col("email_key").isNotNull())
-    per_pair = keyed.groupBy(
-        "email_key",
-        match_key("first_name").alias("_nf"),
-        match_key("last_name").alias("_nl"),
-    ).agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.min(F.struct("line_no", "first_name", "last_name")).alias("_spelling"),
-        F.max(_latest(is_present("address_line_1"), ADDRESS_COLUMNS)).alias("_address"),
-        F.max(_latest(is_present("phone"), ["phone"])).alias("_phone"),
+def contact_state(sales: DataFrame) -> DataFrame:
+    """Mergeable per-(email, name pair) state behind the golden contact choice.
+
+    Columns: ``email_key``, ``_nf``, ``_nl`` (the normalised pair), ``_lines``,
+    ``_spelling`` (the pair's lowest line and its raw names), and the best
+    address and phone candidates among the group's lines.  Two states merge by
+    grouping on the pair again (``merge_contact_state``), so contacts can be
+    maintained from batches without rereading history.
+    """
+    return (
+        sales.filter(F.col("email_key").isNotNull())
+        .groupBy(
+            "email_key",
+            match_key("first_name").alias("_nf"),
+            match_key("last_name").alias("_nl"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.min(F.struct("line_no", "first_name", "last_name")).alias("_spelling"),
+            F.max(_latest(is_present("address_line_1"), ADDRESS_COLUMNS)).alias("_address"),
+            F.max(_latest(is_present("phone"), ["phone"])).alias("_phone"),
+        )
     )
-    per_email = per_pair.groupBy("email_key").agg(
+
+
+def merge_contact_state(*states: DataFrame) -> DataFrame:
+    """Combine contact states built from disjoint sets of lines."""
+    union = states[0]
+    for other in states[1:]:
+        union = union.unionByName(other)
+    return union.groupBy("email_key", "_nf", "_nl").agg(
+        F.sum("_lines").cast("bigint").alias("_lines"),
+        F.min("_spelling").alias("_spelling"),
+        F.max("_address").alias("_address"),
+        F.max("_phone").alias("_phone"),
+    )
+
+
+def contacts_from_state(state: DataFrame) -> DataFrame:
+    """One contact per email key: the commonest pair (ties to the lowest line), latest address and phone."""
+    per_email = state.groupBy("email_key").agg(
         F.max(
             F.struct(
                 F.col("_lines"),
@@ -73,6 +100,11 @@ def golden_contacts(sales: DataFrame) -> DataFrame:
     )
 
 
+def golden_contacts(sales: DataFrame) -> DataFrame:
+    """One row per email key from ``sales_facts`` lines: best name, address and phone."""
+    return contacts_from_state(contact_state(sales))
+
+
 def contact_name_candidates(sales: DataFrame) -> DataFrame:
     """Every normalised name pair tying for the most lines of its email."""
     pairs = (
