@@ -175,6 +175,29 @@ class MigrationRun:
             ),
         )
 
+    # Whole pipeline ----------------------------------------------------------
+    STAGES = (
+        "validated", "cleaned", "golden_contacts", "merged_contacts", "contacts_with_ids",
+        "linked_sales", "event_keys", "show_rows", "campaign_lookup", "sales_campaigns",
+        "opportunities", "linked_opportunities", "sales_opportunities", "tickets",
+    )
+
+    def run_through(self, last: str) -> list[str]:
+        """Stage everything up to and including ``last``, in pipeline order."""
+        done = []
+        for name in self.STAGES:
+            getattr(self, name)()
+            done.append(name)
+            if name == last:
+                break
+        return done
+
+    def run_all(self) -> list[str]:
+        return self.run_through(self.STAGES[-1])
+
+    def staged(self, name: str) -> DataFrame:
+        return self._stages[name]
+
     def export_path(self, name: str) -> str:
         return f"{self.work_dir}/exports/{name}"
 
