@@ -17,6 +17,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than the session has cores.
+
+    A large export arrives in many files and row groups and is left alone;
+    a table stored as one row group would otherwise be parsed and validated
+    by a single task.  Hash partitioning on a unique key is deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 @dataclass(frozen=True)
 class MigrationInputs:
     """The raw inputs of one migration run, as lazily read DataFrames."""
@@ -32,7 +45,9 @@ class MigrationInputs:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "MigrationInputs":
-        return cls(**{t: read_table(spark, data_dir, t) for t in INPUT_TABLES})
+        tables = {t: read_table(spark, data_dir, t) for t in INPUT_TABLES}
+        tables["ticket_sales"] = spread(tables["ticket_sales"], "line_no")
+        return cls(**tables)
 
     def with_crm_opportunities(self, df: DataFrame) -> "MigrationInputs":
         fields = {k: getattr(self, k) for k in self.__dataclass_fields__}
