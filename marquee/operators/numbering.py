@@ -67,7 +67,7 @@ def number_by_ranges(
     offsets = F.broadcast(_offsets(counts, "_part"))
     return (
         positioned.join(offsets, "_part")
-        .withColumn(out_col, F.col("_start") + F.bitwise_and("_pos", F.lit(_POSITION_MASK)) + 1)
+        .withColumn(out_col, F.col("_start") + F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK)) + 1)
         .drop("_pos", "_part", "_start")
     )
 
