@@ -63,12 +63,25 @@ def _inline_pass(value: Column, rows: list) -> Column:
     return F.coalesce(best.getField("l"), value)
 
 
-def recode_inline(df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int]) -> DataFrame:
+def _collect_rules(rules: DataFrame, limit: int) -> list | None:
+    """All rules as rows when there are at most ``limit`` of them, else None (one job)."""
+    rows = rules.select(
+        "rule_id", "pass", F.lower(F.col("match_kind")).alias("match_kind"), "pattern", "new_label"
+    ).limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
+
+
+def recode_inline(
+    df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int], rows: list | None = None
+) -> DataFrame:
     """Apply the passes as expressions compiled from the (collected, bounded) rule table."""
+    if rows is None:
+        rows = _collect_rules(rules, MAX_INLINE_RULES)
+        if rows is None:
+            raise ValueError(f"more than {MAX_INLINE_RULES} rules; use recode_by_join")
     value = F.col(column)
     for p in passes:
-        rows = _rules_of_pass(rules, p).collect()
-        value = _inline_pass(value, rows)
+        value = _inline_pass(value, [r for r in rows if r["pass"] == p])
     return df.withColumn(column, value)
 
 
@@ -122,8 +135,9 @@ def recode_cascade(
     df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int] = (1, 2)
 ) -> DataFrame:
     """Recode ``column`` through the given passes in order, each seeing the previous output."""
-    if rules.limit(MAX_INLINE_RULES + 1).count() <= MAX_INLINE_RULES:
-        return recode_inline(df, column, rules, passes)
+    rows = _collect_rules(rules, MAX_INLINE_RULES)
+    if rows is not None:
+        return recode_inline(df, column, rules, passes, rows)
     return recode_by_join(df, column, rules, passes)
 
 

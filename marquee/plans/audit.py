@@ -82,20 +82,36 @@ def migration_audit(run: MigrationRun) -> DataFrame:
     return report
 
 
+def fingerprint(df: DataFrame) -> DataFrame:
+    """Row count and sum of 64-bit row hashes: equal multisets give equal fingerprints."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).alias("hash_sum"))
+
+
 def compare_runs(first: MigrationRun, second: MigrationRun, stages: list[str] | None = None) -> DataFrame:
-    """Per stage: rows in each run and rows found in only one of them (as a multiset)."""
+    """Per stage: rows in each run and rows found in only one of them (as a multiset).
+
+    Stages are compared by fingerprint in one pass; only stages whose
+    fingerprints differ are diffed row by row.
+    """
     names = stages or list(MigrationRun.STAGES)
-    parts = []
+    prints = None
     for name in names:
-        a, b = first.staged(name), second.staged(name)
-        parts.append(
-            _count(a).withColumnRenamed("n", "rows_first")
-            .crossJoin(_count(b).withColumnRenamed("n", "rows_second"))
-            .crossJoin(_count(a.exceptAll(b)).withColumnRenamed("n", "only_first"))
-            .crossJoin(_count(b.exceptAll(a)).withColumnRenamed("n", "only_second"))
-            .select(F.lit(name).alias("stage"), "*")
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+        a = fingerprint(first.staged(name)).select(
+            F.lit(name).alias("stage"), F.col("rows").alias("rows_first"), F.col("hash_sum").alias("_h1"))
+        b = fingerprint(second.staged(name)).select(
+            F.col("rows").alias("rows_second"), F.col("hash_sum").alias("_h2"))
+        row = a.crossJoin(b)
+        prints = row if prints is None else prints.unionByName(row)
+    rows = prints.collect()
+    parts = []
+    for r in rows:
+        if r.rows_first == r.rows_second and r._h1 == r._h2:
+            only_first = only_second = 0
+        else:
+            a, b = first.staged(r.stage), second.staged(r.stage)
+            only_first, only_second = a.exceptAll(b).count(), b.exceptAll(a).count()
+        parts.append((r.stage, r.rows_first, r.rows_second, only_first, only_second))
+    report = first.spark.createDataFrame(
+        parts, "stage string, rows_first bigint, rows_second bigint, only_first bigint, only_second bigint")
     return report.withColumn("identical", (F.col("only_first") == 0) & (F.col("only_second") == 0))

@@ -14,6 +14,7 @@ from marquee.functions.text import is_present, match_key, sale_time
 from marquee.operators.graph import hub_components
 from marquee.operators.numbering import value_buckets
 from marquee.operators.quality import identical_groups
+from marquee.operators.sequences import number_runs
 from marquee.plans.campaigns import EVENT_TRIPLE, _EVENTS_CTE, _triple_join
 from marquee.plans.loading import SALES_KEYS_SQL, duck_recode
 from marquee.sources.schemas import ADDRESS_COLUMNS, SALES_TEXT_COLUMNS
@@ -109,18 +110,20 @@ def household_rollup(facts: DataFrame, crm_contacts: DataFrame) -> DataFrame:
     )
 
 
-def address_history(facts: DataFrame) -> DataFrame:
-    """Each email's addresses as dated spells, one row per change, in attendance order."""
+def address_history(facts: DataFrame, hot_limit: int = 1_000_000) -> DataFrame:
+    """Each email's addresses as dated spells, one row per change, in attendance order.
+
+    Spells are runs of equal addresses (``operators.sequences.number_runs``),
+    so an email with a very large number of lines is never one task.
+    """
     lines = facts.filter(
         F.col("email_key").isNotNull() & is_present("address_line_1") & F.col("attend_date").isNotNull()
-    ).withColumn("_addr", F.struct(*[match_key(c).alias(c) for c in ADDRESS_COLUMNS]))
-    w = Window.partitionBy("email_key").orderBy("attend_date", "line_no")
-    flagged = lines.withColumn(
-        "_new", (~F.lag("_addr").over(w).eqNullSafe(F.col("_addr"))).cast("int")
-    ).withColumn("spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    )
+    address = F.struct(*[match_key(c).alias(c) for c in ADDRESS_COLUMNS])
+    spells = number_runs(lines, "email_key", ["attend_date", "line_no"], address, "spell", hot_limit)
     first = F.struct("attend_date", "line_no", *ADDRESS_COLUMNS)
     return (
-        flagged.groupBy(F.col("email_key").alias("email"), "spell")
+        spells.groupBy(F.col("email_key").alias("email"), "spell")
         .agg(F.min(first).alias("_first"), F.max("attend_date").alias("valid_to"))
         .select(
             "email",

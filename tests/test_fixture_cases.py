@@ -281,3 +281,14 @@ def test_dates(spark):
     got = df.select(attendance_date("d").alias("d"), sale_time("s").alias("s")).collect()
     assert [r.d for r in got] == [dt.date(2016, 9, 30), dt.date(2016, 10, 1), None, None]
     assert got[0].s == dt.datetime(2017, 1, 2, 9, 5) and got[1].s is None and got[3].s is None
+
+
+def test_address_history_hot_path_matches_window_path(spark, small_dir):
+    from marquee.plans import reports
+    from marquee.plans.run import MigrationRun
+
+    facts = MigrationRun.open(spark, small_dir).facts()
+    by_window = reports.address_history(facts)
+    by_position = reports.address_history(facts, hot_limit=0)
+    assert sorted(by_window.collect()) == sorted(by_position.collect())
+    assert by_window.count() > 0
