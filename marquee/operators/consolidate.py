@@ -32,8 +32,9 @@ def groupwise_max(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame
     present = df
     for k in keys:
         present = present.filter(F.col(k).isNotNull())
-    top = present.groupBy(*keys).agg(F.max(measure).alias("_max"))
-    return present.join(top, list(keys)).filter(F.col(measure) == F.col("_max")).drop("_max")
+    top = present.groupBy(*keys).agg(F.max(measure).alias(measure))
+    # Joining on the measure too spreads a large key's rows over many partitions.
+    return present.join(top, [*keys, measure])
 
 
 def rows_at_latest(df: DataFrame, keys: Sequence[str], time: str, where: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import identity_key, is_blank, is_present, match_key
+from marquee.operators.consolidate import groupwise_max, rows_at_latest
 from marquee.plans.loading import SALES_KEYS_SQL
 from marquee.sources.schemas import ADDRESS_COLUMNS, CONTACT_COLUMNS
 
@@ -116,8 +117,7 @@ def contact_name_candidates(sales: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    best = pairs.groupBy("email").agg(F.max("lines").alias("lines"))
-    return pairs.join(best, ["email", "lines"]).select("email", "first_name", "last_name", "lines")
+    return groupwise_max(pairs, ["email"], "lines").select("email", "first_name", "last_name", "lines")
 
 
 def latest_present(sales: DataFrame, value: str, fields: list[str]) -> DataFrame:
@@ -141,13 +141,7 @@ def latest_phone(sales: DataFrame) -> DataFrame:
 
 def rows_at_latest_address_date(sales: DataFrame) -> DataFrame:
     """All lines of an email on its latest dated line with an address, qualifying or not."""
-    keyed = sales.filter(F.col("email_key").isNotNull())
-    latest = (
-        keyed.filter(is_present("address_line_1") & F.col("attend_date").isNotNull())
-        .groupBy("email_key")
-        .agg(F.max("attend_date").alias("attend_date"))
-    )
-    return keyed.join(latest, ["email_key", "attend_date"]).select(
+    return rows_at_latest(sales, ["email_key"], "attend_date", is_present("address_line_1")).select(
         "line_no", F.col("email_key").alias("email"), "attend_date", "address_line_1"
     )
 
