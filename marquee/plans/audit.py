@@ -9,7 +9,7 @@ campaign against the CRM's ticket file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marquee.operators.quality import reconcile_counts
@@ -33,12 +33,19 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
+def _side_by_side(stage: str, check: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One report row from two one-row counts, combined by union and aggregation."""
+    rows = expected.select(F.col("n").alias("e"), F.lit(None).cast("bigint").alias("a")).unionByName(
+        actual.select(F.lit(None).cast("bigint").alias("e"), F.col("n").alias("a"))
+    )
+    return _row(rows.agg(F.max("e").alias("e"), F.max("a").alias("a")), stage, check, F.col("e"), F.col("a"))
+
+
 def migration_audit(run: MigrationRun) -> DataFrame:
     """Run every stage of ``run`` and report its checks as one DataFrame."""
     run.run_all()
-    sales = _count(run.inputs.ticket_sales).withColumnRenamed("n", "lines")
-    accepted = _count(run.loaded()).withColumnRenamed("n", "accepted")
-    load = sales.crossJoin(accepted)
+    sales = _count(run.inputs.ticket_sales)
+    accepted = _count(run.loaded())
     reasons = run.rejects().select(F.explode("reasons").alias("reason")).groupBy("reason").count()
 
     coverage = contacts.contact_crm_coverage(run.merged_contacts(), run.inputs.crm_contacts)
@@ -60,7 +67,7 @@ def migration_audit(run: MigrationRun) -> DataFrame:
 
     zero = F.lit(0)
     parts = [
-        _row(load, "load", "accepted_lines", F.col("lines"), F.col("accepted")),
+        _side_by_side("load", "accepted_lines", sales, accepted),
         _row(reasons, "load", "rejects_by_reason", zero, F.col("count"), F.col("reason")),
         _row(side_counts, "contacts", "email_coverage", zero, F.col("count"), F.col("side")),
         _row(dup_crm, "contacts", "duplicate_crm_emails", zero, F.col("n")),
@@ -72,7 +79,7 @@ def migration_audit(run: MigrationRun) -> DataFrame:
         _row(lines_without, "opportunities", "lines_without_campaign", zero, F.col("no_campaign")),
         _row(opps_unlinked, "opportunities", "opportunities_without_crm_id", zero, F.col("n")),
         _row(lines_unlinked, "opportunities", "lines_without_opportunity", zero, F.col("n")),
-        _row(tickets.crossJoin(sales), "tickets", "ticket_records", F.col("lines"), F.col("n")),
+        _side_by_side("tickets", "ticket_records", sales, tickets),
         _row(by_campaign, "tickets", "tickets_by_campaign", F.col("expected"), F.col("loaded"),
              F.col("campaign_id")),
     ]
@@ -97,13 +104,15 @@ def compare_runs(first: MigrationRun, second: MigrationRun, stages: list[str] |
     names = stages or list(MigrationRun.STAGES)
     prints = None
     for name in names:
-        a = fingerprint(first.staged(name)).select(
-            F.lit(name).alias("stage"), F.col("rows").alias("rows_first"), F.col("hash_sum").alias("_h1"))
-        b = fingerprint(second.staged(name)).select(
-            F.col("rows").alias("rows_second"), F.col("hash_sum").alias("_h2"))
-        row = a.crossJoin(b)
-        prints = row if prints is None else prints.unionByName(row)
-    rows = prints.collect()
+        for side, run in (("first", first), ("second", second)):
+            row = fingerprint(run.staged(name)).select(F.lit(name).alias("stage"), F.lit(side).alias("side"), "*")
+            prints = row if prints is None else prints.unionByName(row)
+    found = {(r.stage, r.side): (r.rows, r.hash_sum) for r in prints.collect()}
+    rows = [
+        Row(stage=n, rows_first=found[(n, "first")][0], rows_second=found[(n, "second")][0],
+            _h1=found[(n, "first")][1], _h2=found[(n, "second")][1])
+        for n in names
+    ]
     parts = []
     for r in rows:
         if r.rows_first == r.rows_second and r._h1 == r._h2:
