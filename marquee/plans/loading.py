@@ -32,10 +32,18 @@ __all__ = [
     "ticket_type_counts",
     "unmapped_ticket_types",
     "validate_sales",
+    "with_status",
     "REASONS",
 ]
 
 
+def with_status(validated: DataFrame) -> DataFrame:
+    """Tag judged lines 'accepted' or 'rejected', the partition the stage is written by."""
+    return validated.withColumn(
+        "status", F.when(F.size(REASONS) == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
+    )
+
+
 def number_lines(sales: DataFrame) -> DataFrame:
     """``pkey`` = rank of ``line_no``, 1..N without gaps, repeated lines numbered apart."""
     return number_by_buckets(sales.select("line_no"), "line_no", "pkey")

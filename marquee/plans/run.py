@@ -67,13 +67,19 @@ class MigrationRun:
 
     # Stage 1: load and clean -------------------------------------------------
     def validated(self) -> DataFrame:
-        return self.stage("validated", lambda: loading.validate_sales(self.inputs.ticket_sales))
+        """Every judged line, staged in two partitions: ``status=accepted`` and the quarantine."""
+        return self.stage(
+            "validated",
+            lambda: loading.with_status(loading.validate_sales(self.inputs.ticket_sales)),
+            partition_by=["status"],
+        )
 
     def loaded(self) -> DataFrame:
-        return loading.accepted_rows(self.validated())
+        return loading.accepted_rows(self.validated().filter(F.col("status") == "accepted"))
 
     def rejects(self, keep_text: bool = False) -> DataFrame:
-        return loading.rejected_rows(self.validated(), keep_text=keep_text)
+        quarantine = self.validated().filter(F.col("status") == "rejected")
+        return loading.rejected_rows(quarantine, keep_text=keep_text)
 
     def cleaned(self) -> DataFrame:
         return self.stage("cleaned", lambda: loading.clean_sales(self.loaded(), self.inputs.label_rules))
@@ -157,6 +163,13 @@ class MigrationRun:
             ),
         )
 
+    def unlinked_opportunities(self) -> DataFrame:
+        """Report: opportunities the CRM returned no ID for."""
+        return self.stage(
+            "unlinked_opportunities",
+            lambda: orders.unresolved_ids(self.linked_opportunities(), ["opportunity_id"]),
+        )
+
     def sales_opportunities(self) -> DataFrame:
         return self.stage(
             "sales_opportunities",
@@ -179,7 +192,7 @@ class MigrationRun:
     STAGES = (
         "validated", "cleaned", "golden_contacts", "merged_contacts", "contacts_with_ids",
         "linked_sales", "event_keys", "show_rows", "campaign_lookup", "sales_campaigns",
-        "opportunities", "linked_opportunities", "sales_opportunities", "tickets",
+        "opportunities", "linked_opportunities", "unlinked_opportunities", "sales_opportunities", "tickets",
     )
 
     def run_through(self, last: str) -> list[str]:

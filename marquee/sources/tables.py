@@ -49,6 +49,38 @@ class MigrationInputs:
         tables["ticket_sales"] = spread(tables["ticket_sales"], "line_no")
         return cls(**tables)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, data_dir: str) -> "MigrationInputs":
+        """Read the inputs as the CSV files the ticketing system, people and the CRM hand over.
+
+        Files are ``{name}.csv`` in ``data_dir``, bound by position to the
+        declared schemas; the extra contact list has no header line.  A
+        ``crm_opportunities.csv`` is read when present.
+        """
+        import os
+
+        from marquee.sources import schemas
+        from marquee.sources.csv_files import csv_load, csv_load_headerless
+
+        base = data_dir.rstrip("/")
+        declared = {
+            "ticket_sales": schemas.RAW_SALES_SCHEMA,
+            "crm_contacts": schemas.CRM_CONTACTS_SCHEMA,
+            "show_list": schemas.SHOW_LIST_SCHEMA,
+            "crm_campaigns": schemas.CRM_CAMPAIGNS_SCHEMA,
+            "crm_tickets": schemas.CRM_TICKETS_SCHEMA,
+            "label_rules": schemas.LABEL_RULES_SCHEMA,
+        }
+        tables = {name: csv_load(spark, f"{base}/{name}.csv", schema) for name, schema in declared.items()}
+        tables["extra_contacts"] = csv_load_headerless(
+            spark, f"{base}/extra_contacts.csv", schemas.EXTRA_CONTACTS_SCHEMA
+        )
+        opportunities = f"{base}/crm_opportunities.csv"
+        if os.path.exists(opportunities.removeprefix("file:")):
+            tables["crm_opportunities"] = csv_load(spark, opportunities, schemas.CRM_OPPORTUNITIES_SCHEMA)
+        tables["ticket_sales"] = spread(tables["ticket_sales"], "line_no")
+        return cls(**tables)
+
     def with_crm_opportunities(self, df: DataFrame) -> "MigrationInputs":
         fields = {k: getattr(self, k) for k in self.__dataclass_fields__}
         fields["crm_opportunities"] = df

@@ -46,3 +46,17 @@ def test_crlf_and_lf_files_read_alike(spark):
             f.write(f'"a","b","zip"{end}"1","two","02134"{end}')
     rows = csv_load(spark, folder, SCHEMA, header=True).collect()
     assert sorted(tuple(r) for r in rows) == [("1", "two", "02134")] * 2
+
+
+def test_migration_from_csv_inputs_matches_parquet(spark, small_dir):
+    from marquee.plans.run import MigrationRun
+    from marquee.sources.tables import INPUT_TABLES, MigrationInputs, read_table
+
+    folder = tempfile.mkdtemp(prefix="csv-inputs-")
+    for name in INPUT_TABLES:
+        csv_export(read_table(spark, small_dir, name), os.path.join(folder, f"{name}.csv"),
+                   header=name != "extra_contacts")
+    from_csv = MigrationRun(spark, MigrationInputs.from_csv(spark, folder))
+    from_parquet = MigrationRun.open(spark, small_dir)
+    assert sorted(from_csv.contacts_with_ids().collect()) == sorted(from_parquet.contacts_with_ids().collect())
+    assert from_csv.rejects().count() == from_parquet.rejects().count()
