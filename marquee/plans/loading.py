@@ -18,8 +18,10 @@ from marquee.operators.validate import (
     REASONS,
     accepted_rows,
     rejected_rows,
+    sales_widths,
     validate_sales,
 )
+from marquee.sources.schemas import SALES_TEXT_COLUMNS
 
 __all__ = [
     "accepted_rows",
@@ -173,8 +175,6 @@ _VALID_TEXT = """
 
 
 def _duck_width_checks() -> str:
-    from marquee.operators.validate import sales_widths
-
     return ",\n      ".join(
         f"CASE WHEN length({c}) > {n} THEN 'width:{c}' END" for c, n in sales_widths().items()
     )
@@ -191,8 +191,6 @@ WHERE len(reasons) > 0
 
 
 def _typed_select() -> str:
-    from marquee.sources.schemas import SALES_TEXT_COLUMNS
-
     cols = []
     for c in SALES_TEXT_COLUMNS:
         if c in ("event_id", "order_id"):

@@ -214,6 +214,3 @@ class MigrationRun:
     def export_path(self, name: str) -> str:
         return f"{self.work_dir}/exports/{name}"
 
-
-def lines_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
