@@ -362,3 +362,12 @@ def incremental_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ContactTable(spark, new_work_dir(spark, "contact-table"))
     table.create(sales.filter(F.col("line_no") <= cutoff), f"lines<={cutoff}")
     return table.merge(sales.filter(F.col("line_no") > cutoff), f"lines>{cutoff}")
+
+
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rejects_by_reason(_run(spark, data_dir).rejects())
+
+
+def campaign_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return reports.campaign_ticket_totals(run.facts(), run.sales_campaigns(), run.linked_sales())

@@ -15,8 +15,9 @@ from marquee.operators.graph import hub_components
 from marquee.operators.numbering import value_buckets
 from marquee.operators.quality import identical_groups
 from marquee.operators.sequences import number_runs
-from marquee.plans.campaigns import EVENT_TRIPLE, _EVENTS_CTE, _triple_join
-from marquee.plans.loading import SALES_KEYS_SQL, duck_recode
+from marquee.plans.campaigns import BUILD_CAMPAIGNS_SQL, EVENT_TRIPLE, _EVENTS_CTE, _triple_join
+from marquee.plans.contacts import LINK_CONTACTS_TO_SALES_SQL
+from marquee.plans.loading import SALES_KEYS_SQL, SALES_REJECTS_SQL, duck_recode
 from marquee.sources.schemas import ADDRESS_COLUMNS, SALES_TEXT_COLUMNS
 
 SHOW = ["event_key", "date_key"]
@@ -321,3 +322,41 @@ def household_components(facts: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("email"), F.col("component").alias("household"), "members"
     )
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Quarantined lines per rejection reason, for the owners of the export."""
+    return (
+        rejects.select(F.explode("reasons").alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def campaign_ticket_totals(facts: DataFrame, sales_campaigns: DataFrame, linked_sales: DataFrame) -> DataFrame:
+    """Per performance campaign (NULL for lines without one): tickets, distinct contacts and money."""
+    lines = (
+        facts.select("line_no", "amount")
+        .join(sales_campaigns.select("line_no", "campaign_id"), "line_no")
+        .join(linked_sales.select("line_no", "contact_id"), "line_no")
+    )
+    return lines.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_distinct("contact_id").alias("contacts"),
+        _money().alias("amount"),
+    )
+
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS lines
+FROM (SELECT unnest(reasons) AS reason FROM ({SALES_REJECTS_SQL}))
+GROUP BY ALL
+"""
+
+CAMPAIGN_TICKET_TOTALS_SQL = f"""
+WITH {_S}, bc AS ({BUILD_CAMPAIGNS_SQL}), lk AS ({LINK_CONTACTS_TO_SALES_SQL})
+SELECT bc.campaign_id, count(*) AS tickets, count(DISTINCT lk.contact_id) AS contacts,
+       coalesce(sum(s.amount), 0)::DECIMAL(22,2) AS amount
+FROM s JOIN bc USING (line_no) JOIN lk USING (line_no)
+GROUP BY bc.campaign_id
+"""

@@ -72,6 +72,8 @@ CASES = [
     ("crm_ticket_duplicates", reports.CRM_TICKET_DUPLICATES_SQL),
     ("late_sales_lines", reports.LATE_SALES_LINES_SQL),
     ("incremental_contact_upsert", contacts.GOLDEN_CONTACTS_SQL),
+    ("rejects_by_reason", reports.REJECTS_BY_REASON_SQL),
+    ("campaign_ticket_totals", reports.CAMPAIGN_TICKET_TOTALS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
