@@ -107,17 +107,26 @@ def show_campaigns(show_list: DataFrame, events: DataFrame, crm_campaigns: DataF
     return _with_campaign_ids(repair_show_ids(show_list, events), crm_campaigns)
 
 
-def stamp_sales(facts: DataFrame, events: DataFrame, shows: DataFrame) -> DataFrame:
-    """Each line's new event number, legacy event ID and performance campaign ID."""
+def stamp_sales(
+    facts: DataFrame, events: DataFrame, shows: DataFrame, keep: list[str] | None = None
+) -> DataFrame:
+    """Each line's new event number, legacy event ID and performance campaign ID (plus ``keep``).
+
+    Events and shows grow with the number of performances, not with the
+    sales, so both joins are broadcast by Spark's size check and the lines
+    are never shuffled here.
+    """
     campaign_of_event = (
         shows.filter(F.col("event_id").isNotNull())
         .groupBy(F.col("event_id").alias("_event"))
         .agg(F.min("child_campaign_id").alias("campaign_id"))
     )
+    extra = [c for c in (keep or []) if c not in ("line_no", *EVENT_TRIPLE)]
     return (
-        _triple_join(facts.select("line_no", *EVENT_TRIPLE), events)
+        _triple_join(facts.select("line_no", *EVENT_TRIPLE, *extra), events)
         .join(campaign_of_event, F.col("new_event_id") == F.col("_event"), "left")
-        .select(F.col("line_no"), F.col("new_event_id").alias("event_id"), "legacy_event_id", "campaign_id")
+        .select(F.col("line_no"), F.col("new_event_id").alias("event_id"), "legacy_event_id", "campaign_id",
+                *extra)
     )
 
 

@@ -252,8 +252,10 @@ def attach_crm_contact_ids(contacts: DataFrame, crm_contacts: DataFrame) -> Data
     return contacts.join(crm_ids_by_email(crm_contacts), "email", "left")
 
 
-def link_contacts_to_sales(sales: DataFrame, contacts_with_ids: DataFrame) -> DataFrame:
-    """Each line with its contact's name, address, phone and CRM IDs.
+def link_contacts_to_sales(
+    sales: DataFrame, contacts_with_ids: DataFrame, keep: list[str] | None = None
+) -> DataFrame:
+    """Each line with its contact's name, address, phone and CRM IDs (plus ``keep`` columns).
 
     ``contacts_with_ids`` has one row per email key, so the join never
     multiplies lines; adaptive execution splits the partition of a hot email.
@@ -274,7 +276,7 @@ def link_contacts_to_sales(sales: DataFrame, contacts_with_ids: DataFrame) -> Da
         F.when(matched, F.col(f"_c_{x}")).otherwise(F.col(x)).alias(x) for x in CONTACT_COLUMNS[1:]
     ]
     return joined.select("line_no", *cols, F.col("_c_contact_id").alias("contact_id"),
-                         F.col("_c_account_id").alias("account_id"))
+                         F.col("_c_account_id").alias("account_id"), *(keep or []))
 
 
 def contact_crm_coverage(contacts: DataFrame, crm_contacts: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marquee.config import MigrationConfig
 from marquee.operators.numbering import number_by_ranges
 from marquee.operators.quality import reconcile_counts
-from marquee.plans.contacts import LINK_CONTACTS_TO_SALES_SQL
-from marquee.plans.campaigns import BUILD_CAMPAIGNS_SQL
+from marquee.plans.campaigns import BUILD_CAMPAIGNS_SQL, EVENT_TRIPLE, stamp_sales
+from marquee.plans.contacts import LINK_CONTACTS_TO_SALES_SQL, link_contacts_to_sales
 from marquee.plans.loading import SALES_KEYS_SQL, duck_recode
 from marquee.sources.csv_files import csv_export_header
 
@@ -40,15 +40,31 @@ TICKET_LABELS = [
 ]
 
 
-def order_lines(facts: DataFrame, linked_sales: DataFrame, sales_campaigns: DataFrame) -> DataFrame:
-    """Every line with the columns orders are built from, joined on ``line_no``."""
-    return (
-        facts.select(
-            "line_no", "legacy_order_id", "amount", "ticket_class", "date_attending",
-            F.col("date_key").alias("date"),
-        )
-        .join(linked_sales.select("line_no", "contact_id", "account_id"), "line_no")
-        .join(sales_campaigns.select("line_no", "campaign_id"), "line_no")
+LINE_FACTS = ["legacy_order_id", "amount", "ticket_class", "date_attending", "date"]
+
+
+def line_links(
+    facts: DataFrame, contacts_with_ids: DataFrame, events: DataFrame, shows: DataFrame
+) -> DataFrame:
+    """Every line with its contact, CRM IDs, event and campaign, and the facts orders need.
+
+    One shuffle join brings each line its contact (by email key); the event
+    and campaign come through broadcast joins of the small event and show
+    tables.  Orders, opportunity links and tickets all read this one table,
+    so no later stage joins large tables on the line number.
+    """
+    linked = link_contacts_to_sales(
+        facts.withColumn("date", F.col("date_key")), contacts_with_ids, keep=[*EVENT_TRIPLE, *LINE_FACTS]
+    )
+    carried = [c for c in linked.columns if c not in (*EVENT_TRIPLE, "line_no")]
+    return stamp_sales(linked, events, shows, keep=carried)
+
+
+def order_lines(links: DataFrame) -> DataFrame:
+    """Every line with the columns orders are built from."""
+    return links.select(
+        "line_no", "legacy_order_id", "amount", "ticket_class", "date_attending", "date",
+        "contact_id", "account_id", "campaign_id",
     )
 
 
@@ -141,42 +157,36 @@ def _grain_match(left_prefix: str = "") -> Column:
 
 
 def link_lines_to_opportunities(
-    lines: DataFrame, opportunities: DataFrame, remap: dict[str, str] | None = None
+    lines: DataFrame, opportunities: DataFrame, remap: dict[str, str] | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Each line with the order number and CRM ID of the opportunity on its full grain."""
+    """Each line with the order number and CRM ID of the opportunity on its full grain.
+
+    ``keep`` names further line columns to carry (the ticket record's).
+    """
     o = opportunities.select(
         *[F.col(c).alias(f"_o_{c}") for c in GRAIN], "order_id", "opportunity_id"
     )
-    linked = lines.select("line_no", "account_id", *GRAIN).join(o, _grain_match(), "left")
-    return remap_accounts(linked.select("line_no", "order_id", "opportunity_id", "account_id"), remap or {})
+    extra = [c for c in (keep or []) if c not in ("line_no", "account_id", *GRAIN)]
+    linked = lines.select("line_no", "account_id", *GRAIN, *extra).join(o, _grain_match(), "left")
+    out = linked.select("line_no", "order_id", "opportunity_id", "account_id", *GRAIN, *extra)
+    return remap_accounts(out, remap or {})
 
 
-def build_tickets(
-    facts: DataFrame,
-    linked_sales: DataFrame,
-    sales_campaigns: DataFrame,
-    sales_opportunities: DataFrame,
-) -> DataFrame:
-    """One ticket record per line with every CRM link; quantity is not expanded."""
-    return (
-        facts.select(
-            "line_no", F.col("ticket_class").alias("ticket_type"),
-            F.col("date_attending").alias("date"), "amount",
-        )
-        .join(
-            linked_sales.select("line_no", "contact_id", "first_name", "last_name", "email",
-                                F.col("account_id").alias("_linked_account")),
-            "line_no",
-        )
-        .join(sales_campaigns.select("line_no", "campaign_id"), "line_no")
-        .join(sales_opportunities.select("line_no", "opportunity_id",
-                                         F.col("account_id").alias("_remapped_account")), "line_no")
-        .select(
-            "line_no",
-            F.coalesce("_remapped_account", "_linked_account").alias("account_id"),
-            "contact_id", "opportunity_id", "campaign_id", "ticket_type", "date",
-            "first_name", "last_name", "amount", "email",
-        )
+TICKET_SOURCE_COLUMNS = ["ticket_class", "date_attending", "amount", "first_name", "last_name", "email"]
+
+
+def build_tickets(sales_opportunities: DataFrame) -> DataFrame:
+    """One ticket record per line with every CRM link; quantity is not expanded.
+
+    ``sales_opportunities`` is the line table with opportunity links and the
+    ticket columns carried (``link_lines_to_opportunities`` with
+    ``keep=TICKET_SOURCE_COLUMNS``), so this is a projection.
+    """
+    return sales_opportunities.select(
+        "line_no", "account_id", "contact_id", "opportunity_id", "campaign_id",
+        F.col("ticket_class").alias("ticket_type"), F.col("date_attending").alias("date"),
+        "first_name", "last_name", "amount", "email",
     )
 
 

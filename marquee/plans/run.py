@@ -141,11 +141,18 @@ class MigrationRun:
         )
 
     # Stage 4: opportunities --------------------------------------------------
+    def line_links(self) -> DataFrame:
+        """Every line with contact, CRM IDs, event, campaign and order facts (one shuffle join)."""
+        return self.stage(
+            "line_links",
+            lambda: orders.line_links(
+                self.facts(with_class=True), self.contacts_with_ids(), self.event_keys(), self.show_rows()
+            ),
+        )
+
     def order_lines(self) -> DataFrame:
         """Every line with its contact, account, campaign, legacy order, amount and class."""
-        return orders.order_lines(
-            self.facts(with_class=True), self.linked_sales(), self.sales_campaigns()
-        )
+        return orders.order_lines(self.line_links())
 
     def opportunities(self) -> DataFrame:
         return self.stage(
@@ -174,29 +181,27 @@ class MigrationRun:
         return self.stage(
             "sales_opportunities",
             lambda: orders.link_lines_to_opportunities(
-                self.order_lines(), self.linked_opportunities(), self.config.account_remap
+                self.line_links(), self.linked_opportunities(), self.config.account_remap,
+                keep=orders.TICKET_SOURCE_COLUMNS,
             ),
         )
 
     # Stage 5: tickets --------------------------------------------------------
     def tickets(self) -> DataFrame:
-        return self.stage(
-            "tickets",
-            lambda: orders.build_tickets(
-                self.facts(with_class=True), self.linked_sales(), self.sales_campaigns(),
-                self.sales_opportunities(),
-            ),
-        )
+        """Ticket records: a projection of the staged lines with opportunity links."""
+        return orders.build_tickets(self.sales_opportunities())
 
     # Whole pipeline ----------------------------------------------------------
     STAGES = (
         "validated", "cleaned", "golden_contacts", "merged_contacts", "contacts_with_ids",
-        "linked_sales", "event_keys", "show_rows", "campaign_lookup", "sales_campaigns",
-        "opportunities", "linked_opportunities", "unlinked_opportunities", "sales_opportunities", "tickets",
+        "linked_sales", "event_keys", "show_rows", "campaign_lookup", "sales_campaigns", "line_links",
+        "opportunities", "linked_opportunities", "unlinked_opportunities", "sales_opportunities",
     )
 
     def run_through(self, last: str) -> list[str]:
         """Stage everything up to and including ``last``, in pipeline order."""
+        if last not in self.STAGES:
+            raise ValueError(f"unknown stage {last!r}")
         done = []
         for name in self.STAGES:
             getattr(self, name)()
