@@ -57,7 +57,7 @@ def _label_pipeline() -> Pipeline:
         HashingTF(inputCol="_trigrams", outputCol="_tv", numFeatures=1 << 14),
         VectorAssembler(inputCols=["_wv", "_tv"], outputCol="_x"),
         LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="lines",
-                           maxIter=30, regParam=1e-4, family="multinomial"),
+                           maxIter=15, regParam=1e-4, family="multinomial"),
     ])
 
 
@@ -117,7 +117,7 @@ def repeat_buyer_propensity(facts: DataFrame, cutoff: dt.date = dt.date(2018, 1,
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=30, regParam=1e-3),
+        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=15, regParam=1e-3),
     ])
     model = pipeline.fit(feats)
     return model.transform(feats).select("email", vector_to_array("probability")[1].alias("score"))
