@@ -214,7 +214,7 @@ def campaign_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct (campaign, contact) pairs as a headerless CSV folder and read it back."""
     run = _run(spark, data_dir)
     path = run.export_path("campaign_members_csv")
-    csv_export(campaigns.campaign_members(run.sales_campaigns(), run.linked_sales()), path)
+    csv_export(campaigns.campaign_members(run.line_links()), path)
     return csv_load_headerless(spark, path, MEMBER_SCHEMA)
 
 
@@ -270,7 +270,7 @@ def reconcile_tickets_by_campaign(spark: SparkSession, data_dir: str) -> DataFra
 
 def sales_without_crm_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return orders.sales_without_crm_ids(run.linked_sales(), run.sales_campaigns())
+    return orders.sales_without_crm_ids(run.line_links())
 
 
 # Reports ------------------------------------------------------------------------
@@ -370,4 +370,4 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return reports.campaign_ticket_totals(run.facts(), run.sales_campaigns(), run.linked_sales())
+    return reports.campaign_ticket_totals(run.line_links())

@@ -56,7 +56,7 @@ def migration_audit(run: MigrationRun) -> DataFrame:
     show_status = run.show_rows().groupBy("status").count()
     unresolved_shows = _count(run.show_rows().filter(F.col("child_campaign_id").isNull()))
 
-    lines_without = orders.sales_without_crm_ids(run.linked_sales(), run.sales_campaigns()).agg(
+    lines_without = orders.sales_without_crm_ids(run.line_links()).agg(
         F.count(F.when(F.col("no_contact"), 1)).alias("no_contact"),
         F.count(F.when(F.col("no_campaign"), 1)).alias("no_campaign"),
     )

@@ -173,12 +173,14 @@ def export_child_campaigns(rows: DataFrame, path: str) -> None:
     csv_export(rows, path, header=False)
 
 
-def campaign_members(sales_campaigns: DataFrame, linked_sales: DataFrame) -> DataFrame:
-    """Distinct (campaign_id, contact_id) over lines where both are known."""
+def campaign_members(line_links: DataFrame) -> DataFrame:
+    """Distinct (campaign_id, contact_id) over lines where both are known.
+
+    ``line_links`` carries each line's campaign and contact together, so
+    this is a filter and a distinct with map-side partial aggregation.
+    """
     return (
-        sales_campaigns.select("line_no", "campaign_id")
-        .join(linked_sales.select("line_no", "contact_id"), "line_no")
-        .filter(F.col("campaign_id").isNotNull() & F.col("contact_id").isNotNull())
+        line_links.filter(F.col("campaign_id").isNotNull() & F.col("contact_id").isNotNull())
         .select("campaign_id", "contact_id")
         .distinct()
     )

@@ -202,12 +202,10 @@ def reconcile_tickets_by_opportunity(sales_opportunities: DataFrame, crm_tickets
     return reconcile_counts(sales_opportunities, crm_tickets, "opportunity_id")
 
 
-def sales_without_crm_ids(linked_sales: DataFrame, sales_campaigns: DataFrame) -> DataFrame:
+def sales_without_crm_ids(line_links: DataFrame) -> DataFrame:
     """Lines missing a CRM contact ID or a performance campaign ID."""
     return (
-        linked_sales.select("line_no", "contact_id")
-        .join(sales_campaigns.select("line_no", "campaign_id"), "line_no")
-        .filter(F.col("contact_id").isNull() | F.col("campaign_id").isNull())
+        line_links.filter(F.col("contact_id").isNull() | F.col("campaign_id").isNull())
         .select(
             "line_no",
             F.col("contact_id").isNull().alias("no_contact"),

@@ -333,14 +333,9 @@ def rejects_by_reason(rejects: DataFrame) -> DataFrame:
     )
 
 
-def campaign_ticket_totals(facts: DataFrame, sales_campaigns: DataFrame, linked_sales: DataFrame) -> DataFrame:
+def campaign_ticket_totals(line_links: DataFrame) -> DataFrame:
     """Per performance campaign (NULL for lines without one): tickets, distinct contacts and money."""
-    lines = (
-        facts.select("line_no", "amount")
-        .join(sales_campaigns.select("line_no", "campaign_id"), "line_no")
-        .join(linked_sales.select("line_no", "contact_id"), "line_no")
-    )
-    return lines.groupBy("campaign_id").agg(
+    return line_links.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_distinct("contact_id").alias("contacts"),
         _money().alias("amount"),
