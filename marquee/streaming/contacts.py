@@ -29,20 +29,28 @@ def _latest_version(versions: DataFrame | None, before: int | None = None) -> Da
 
 
 def contact_upsert_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str) -> None:
-    """Fold each arriving batch into the contact state; version n = version n-1 + batch n."""
-    out = f"{out_dir}/contact_state"
+    """Fold each arriving batch into the contact state kept in Spark's state store.
+
+    The state is ``contact_state`` maintained by a streaming aggregation per
+    (email, name pair); each batch writes only the pairs it changed (update
+    mode), so the work per batch follows the batch, not the history.  The
+    contact table is the latest row of every pair, reduced per email.
+    """
+    state = contact_state(sales_facts(sales_stream(spark, landing)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = contact_state(sales_facts(batch))
-        previous = _latest_version(read_batches(spark, out), before=batch_id)
-        merged = delta if previous is None else merge_contact_state(previous, delta)
-        write_batch(merged, out, batch_id)
+        write_batch(batch, f"{out_dir}/contact_pairs", batch_id)
 
-    run_to_completion(sales_stream(spark, landing), handle, checkpoint)
+    run_to_completion(state, handle, checkpoint, output_mode="update")
 
 
 def read_stream_contacts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return contacts_from_state(_latest_version(read_batches(spark, f"{out_dir}/contact_state")))
+    """The contact table: each pair's latest state, then one contact per email."""
+    updates = read_batches(spark, f"{out_dir}/contact_pairs")
+    latest = updates.groupBy("email_key", "_nf", "_nl").agg(
+        F.max(F.struct("batch_id", "_lines", "_spelling", "_address", "_phone")).alias("_s")
+    ).select("email_key", "_nf", "_nl", "_s._lines", "_s._spelling", "_s._address", "_s._phone")
+    return contacts_from_state(latest)
 
 
 class ContactTable:

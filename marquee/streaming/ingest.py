@@ -44,29 +44,28 @@ def line_fingerprint(columns: list[str] = SALES_TEXT_COLUMNS) -> F.Column:
 
 
 def dedupe_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str) -> None:
-    """Pass each line whose fields were not seen before; the earliest line of a group wins.
+    """Keep, per group of equal lines, the smallest line number seen so far.
 
-    Seen lines are the outputs of earlier batches; within a batch the
-    smallest line number of each group is kept.
+    A streaming aggregation keyed by the line fingerprint holds one minimum
+    per group in Spark's state store; each batch writes only the groups whose
+    first line is new (update mode), so the work per batch follows the batch,
+    not the history.  The earliest line of a group wins even when copies
+    arrive in the same batch.
     """
-    out = f"{out_dir}/first_lines"
+    firsts = (
+        sales_stream(spark, landing)
+        .withColumn("_key", line_fingerprint())
+        .groupBy("_key")
+        .agg(F.min("line_no").alias("line_no"))
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = (
-            batch.withColumn("_key", line_fingerprint())
-            .groupBy("_key")
-            .agg(F.min("line_no").alias("line_no"))
-        )
-        seen = read_batches(spark, out)
-        if seen is not None:
-            earlier = seen.filter(F.col("batch_id") < batch_id).select("_key")
-            firsts = firsts.join(earlier, "_key", "left_anti")
-        write_batch(firsts, out, batch_id)
+        write_batch(batch, f"{out_dir}/first_lines", batch_id)
 
-    run_to_completion(sales_stream(spark, landing), handle, checkpoint)
+    run_to_completion(firsts, handle, checkpoint, output_mode="update")
 
 
 def read_first_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One line number per group of equal lines: the smallest that passed."""
+    """One line number per group of equal lines: the smallest that arrived."""
     passed = read_batches(spark, f"{out_dir}/first_lines")
     return passed.groupBy("_key").agg(F.min("line_no").alias("line_no")).select("line_no")
