@@ -35,3 +35,23 @@ def test_buyer_history_needs_no_window(spark, small_dir):
     run = MigrationRun.open(spark, small_dir)
     text = plan_text(reports.buyer_history(run.facts()))
     assert "Window" not in text
+
+
+def _exchanges(text: str) -> list[str]:
+    return [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" not in line]
+
+
+def test_golden_contacts_shuffles_twice(spark, small_dir):
+    run = MigrationRun.open(spark, small_dir)
+    text = plan_text(contacts.golden_contacts(run.facts()))
+    assert len(_exchanges(text)) == 2, text
+
+
+def test_events_reach_lines_by_broadcast(spark, small_dir):
+    from marquee.plans import orders
+
+    run = MigrationRun.open(spark, small_dir)
+    df = orders.line_links(run.facts(with_class=True), run.contacts_with_ids(), run.event_keys(), run.show_rows())
+    text = plan_text(df)
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text or "email_key" in text
