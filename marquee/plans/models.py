@@ -46,18 +46,16 @@ def label_training_set(sales: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _label_pipeline() -> Pipeline:
+def _label_features() -> Pipeline:
+    """Word tokens and character trigrams of the label text, hashed into one vector."""
     text = RegexTokenizer(inputCol="_text", outputCol="_chars", pattern="", gaps=True, toLowercase=True)
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[^a-z0-9]+", toLowercase=True)
     grams = NGram(n=3, inputCol="_chars", outputCol="_trigrams")
     return Pipeline(stages=[
-        StringIndexer(inputCol="rule_class", outputCol="_y", handleInvalid="skip"),
         text, words, grams,
         HashingTF(inputCol="_words", outputCol="_wv", numFeatures=1 << 12),
         HashingTF(inputCol="_trigrams", outputCol="_tv", numFeatures=1 << 14),
         VectorAssembler(inputCols=["_wv", "_tv"], outputCol="_x"),
-        LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="lines",
-                           maxIter=15, regParam=1e-4, family="multinomial"),
     ])
 
 
@@ -66,12 +64,14 @@ def ticket_label_classifier(sales: DataFrame, rules: DataFrame) -> DataFrame:
     labels = label_training_set(sales, rules).withColumn(
         "_text", F.concat(F.lit(" "), F.rtrim("raw_label"), F.lit(" "))
     )
-    model = _label_pipeline().fit(labels.filter(F.col("rule_class").isNotNull()))
-    indexer = model.stages[0]
-    scored = model.transform(labels.withColumn("rule_class", F.lit(None).cast("string")).fillna(
-        {"rule_class": indexer.labels[0]}))
+    featured = _label_features().fit(labels).transform(labels)
+    train = featured.filter(F.col("rule_class").isNotNull())
+    indexer = StringIndexer(inputCol="rule_class", outputCol="_y").fit(train)
+    model = LogisticRegression(
+        featuresCol="_x", labelCol="_y", weightCol="lines", maxIter=15, regParam=1e-4, family="multinomial"
+    ).fit(indexer.transform(train))
     to_class = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=indexer.labels)
-    return to_class.transform(scored).select(
+    return to_class.transform(model.transform(featured)).select(
         "raw_label",
         "predicted_class",
         F.array_max(vector_to_array("probability")).alias("confidence"),
