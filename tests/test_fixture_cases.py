@@ -292,3 +292,15 @@ def test_address_history_hot_path_matches_window_path(spark, small_dir):
     by_position = reports.address_history(facts, hot_limit=0)
     assert sorted(by_window.collect()) == sorted(by_position.collect())
     assert by_window.count() > 0
+
+
+def test_update_on_composite_key_rewrites_a_key_column(spark):
+    # Event triples re-keyed in place: the assigned column is part of the key.
+    target = spark.createDataFrame([("A", "9/30/2016", 7), ("B", "10/1/2016", 7), ("C", "1/1/2017", 9)],
+                                   "name string, d string, event_id bigint")
+    keys = spark.createDataFrame([("A", "9/30/2016", 7, 1), ("B", "10/1/2016", 7, 2)],
+                                 "event_name string, date_attending string, legacy_event_id bigint, new_id bigint")
+    got = update_from(target, keys, {"name": "event_name", "d": "date_attending", "event_id": "legacy_event_id"},
+                      {"event_id": "new_id"})
+    assert sorted(tuple(r) for r in got.collect()) == [("A", "9/30/2016", 1), ("B", "10/1/2016", 2),
+                                                       ("C", "1/1/2017", 9)]
