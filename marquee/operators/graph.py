@@ -1,15 +1,14 @@
-"""Connected components of a bipartite graph of nodes and shared hubs.
-
-Nodes (such as emails) are connected when they share a hub (such as a postal
-address), directly or through a chain of others.  Labels propagate as minima
-through the hubs until nothing changes: each round takes, per hub, the
-smallest label of its nodes and, per node, the smallest label of its hubs.
-Both steps are aggregations with map-side partial aggregation, so a hub
-shared by a large share of the nodes is reduced inside each task.  Each
-round's labels are checkpointed to the shared checkpoint folder, which keeps
-the lineage short and lets a lost executor recompute one round only.  Rounds
-continue until no label changes; the result is each component's smallest
-node, independent of edge order and partitioning.
+"""Connected components of graphs given as edge tables.
+
+Components are found by alternating two steps that rewire edges towards each
+neighbourhood's smallest node: the large-star step links a node's larger
+neighbours to that smallest node, the small-star step does the same for its
+smaller neighbours.  Chains shrink geometrically, so the number of rounds
+grows with the logarithm of the longest chain.  A popular node's edges are
+reduced by partial aggregation; the reduced table is staged and joined back
+with a plain join of two scans, which adaptive execution can split.  Staging
+in the shared checkpoint folder also keeps the lineage short and lets a lost
+executor recompute one round only.
 """
 
 from __future__ import annotations
@@ -17,28 +16,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.staging import checkpointed
+from marquee.sources.staging import new_work_dir, stage_table
 
 
-def hub_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Label each node with the smallest node of its component.
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))).first()
+    return row[0], row[1] or 0
 
-    ``nodes`` has one column ``node``; ``memberships`` has ``node`` and
-    ``hub`` (distinct pairs).  Returns ``node``, ``component``.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (columns ``node`` and ``near``, any direction) with its component.
+
+    Returns ``node`` and ``component``, the component's smallest node.  Edges
+    of a node to itself keep that node in the result; edges with a null end
+    are ignored.
     """
-    labels = checkpointed(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    links = checkpointed(memberships.select("node", "hub").distinct())
+    work_dir = new_work_dir(edges.sparkSession, "components")
+    given = stage_table(edges.select("node", "near").dropna().distinct(), f"{work_dir}/given")
+    stars, seen, step = given.filter("node <> near"), None, 0
     while True:
-        hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("component").alias("_h"))
-        node_min = links.join(hub_min, "hub").groupBy("node").agg(F.min("_h").alias("_n"))
-        updated = checkpointed(
-            labels.join(node_min, "node", "left").select(
-                "node",
-                F.least("component", F.coalesce("_n", "component")).alias("component"),
-                (F.col("_n") < F.col("component")).alias("_changed"),
-            )
+        both = stars.union(stars.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        step += 1
+        smallest = stage_table(
+            both.groupBy("node").agg(F.min("near").alias("_least")), f"{work_dir}/smallest-{step}"
+        )
+        large = (
+            both.filter("near > node")
+            .join(smallest, "node")
+            .select(F.col("near").alias("node"), F.least("node", "_least").alias("near"))
+            .distinct()
+        )
+        large = stage_table(large, f"{work_dir}/large-{step}")
+        least = stage_table(large.groupBy("node").agg(F.min("near").alias("_least")), f"{work_dir}/least-{step}")
+        small = (
+            large.join(least, "node")
+            .filter("near > _least")
+            .select(F.col("near").alias("node"), F.col("_least").alias("near"))
+            .union(least)
+            .distinct()
         )
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        stars = stage_table(small, f"{work_dir}/round-{step}")
+        now = _fingerprint(stars)
+        if now == seen:
+            break
+        seen = now
+    nodes = given.select("node").union(given.select("near")).distinct()
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("near", "node").alias("component"))
+
+
+def hub_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component, nodes being linked by shared hubs.
+
+    ``nodes`` has one column ``node``; ``memberships`` has ``node`` and
+    ``hub``.  Every member of a hub is linked to the hub's smallest node
+    only, so a hub makes as many edges as it has members.
+    """
+    links = memberships.select("node", "hub")
+    centres = stage_table(
+        links.groupBy("hub").agg(F.min("node").alias("near")), f"{new_work_dir(nodes.sparkSession, 'hubs')}/centres"
+    )
+    edges = links.join(centres, "hub").select("node", "near")
+    return connected_components(edges.union(nodes.select("node", F.col("node").alias("near"))))

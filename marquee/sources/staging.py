@@ -23,15 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session without ``spark.checkpoint.dir`` is a configuration error,
     because executor-local folders do not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -41,12 +40,15 @@ def new_work_dir(spark: SparkSession, label: str = "run") -> str:
 
 
 def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
+    """Replace the table at ``path`` with ``df`` and return it read back.
+
+    Reading with the written schema lets a table without rows come back empty.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame | None:
