@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from marquee.sources.staging import new_work_dir, stage_table
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))).first()
-    return row[0], row[1] or 0
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has one edge only, to a node that has none."""
+    edges, nodes = stars.agg(F.count(F.lit(1)), F.count_distinct("node")).first()
+    centres = stars.select(F.col("near").alias("node")).distinct()
+    return edges == nodes and centres.join(stars, "node", "left_semi").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     work_dir = new_work_dir(edges.sparkSession, "components")
     given = stage_table(edges.select("node", "near").dropna().distinct(), f"{work_dir}/given")
-    stars, seen, step = given.filter("node <> near"), None, 0
+    stars, step = given.filter("node <> near"), 0
     while True:
         both = stars.union(stars.select(F.col("near").alias("node"), F.col("node").alias("near")))
         step += 1
@@ -56,10 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         stars = stage_table(small, f"{work_dir}/round-{step}")
-        now = _fingerprint(stars)
-        if now == seen:
+        if _settled(stars):
             break
-        seen = now
     nodes = given.select("node").union(given.select("near")).distinct()
     return nodes.join(stars, "node", "left").select("node", F.coalesce("near", "node").alias("component"))
 

@@ -19,17 +19,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    checkpoints = tempfile.mkdtemp(prefix="marquee-test-")
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("marquee-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", checkpoints)
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-test-"))
     yield session
 
 
