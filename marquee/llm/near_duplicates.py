@@ -10,23 +10,20 @@ Points are generated in order of time and only up to the moment at which all
 places are filled.
 
 Places are grouped into bands.  Texts that share a band form a bucket, and
-each bucket compares its members with one centre, by the exact overlap of the
-multisets.  Members that are still apart meet other centres in later passes.
-A bucket therefore costs as many comparisons as it has members, whatever its
-size, and texts with the same multiset are one member from the start.
+each bucket compares its members with its shortest text, by the exact overlap
+of the multisets.  If some are still apart after that, all meet two more centres.
+A bucket therefore costs a few comparisons for each member, whatever its size,
+and texts with the same multiset are one member from the start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.llm.textblocks import blocks, mix, running
 from marquee.operators.graph import connected_components
@@ -35,8 +32,6 @@ from marquee.sources.staging import new_work_dir, stage_table
 SIMILARITY = 0.8
 #: 28 bands of 5 places: two texts of similarity 0.8 share no band with a probability of 0.00002.
 BANDS, BAND_PLACES = 28, 5
-#: Passes over the buckets, each with other centres.
-PASSES = 4
 
 
 def _uniform(values: np.ndarray) -> np.ndarray:
@@ -87,7 +82,7 @@ def signatures(rows: np.ndarray, shingles: np.ndarray, texts: int, width: int) -
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: a 128-bit key of its multiset of shingles and its bands."""
+    """Per text: a 128-bit key of its multiset of shingles, its size and its bands."""
     for batch in batches:
         for start, block in blocks(batch.column(1)):
             rows, shingles = block.shingles()
@@ -106,8 +101,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.arange(block.rows + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel())
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, block.rows), pa.array(keys[0]), pa.array(keys[1]), lists],
-                ["id", "key_1", "key_2", "bands"],
+                [batch.column(0).slice(start, block.rows), *map(pa.array, keys), pa.array(np.diff(at)), lists],
+                ["id", "key_1", "key_2", "size", "bands"],
             ).filter(pa.array(filled))
 
 
@@ -152,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna(subset=["id"])
     id_type = texts.schema["id"].dataType.simpleString()
     scanned = stage_table(
-        texts.mapInArrow(_scan, f"id {id_type}, key_1 bigint, key_2 bigint, bands array<bigint>"), f"{work_dir}/scanned"
+        texts.mapInArrow(_scan, f"id {id_type}, key_1 bigint, key_2 bigint, size bigint, bands array<bigint>"), f"{work_dir}/scanned"
     )
     # Aggregates are staged before they are joined back, so that both sides of the join are
     # scans and adaptive execution can split a key that holds many rows.
@@ -162,34 +157,39 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     members = scanned.join(exact, ["key_1", "key_2"], "left")
     copies = members.filter("n > 1").groupBy("id").agg(F.min("first").alias("first"))
-    members = members.filter("n is null or id = first").select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).filter("_a <> _b")
-    shared = stage_table(shared.select("band"), f"{work_dir}/shared")
+    members = members.filter("n is null or id = first").select("id", "size", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("_a"), F.max("id").alias("_b"))
+    shared = stage_table(shared.filter("_a <> _b").select("band", "n"), f"{work_dir}/shared")
     members = stage_table(members.join(shared, "band").distinct(), f"{work_dir}/members")
-    candidates = stage_table(
-        texts.join(members.select("id").distinct(), "id", "left_semi"), f"{work_dir}/texts"
-    )
+    candidates = texts.join(members.select("id").distinct(), "id", "left_semi")
+    candidates = stage_table(candidates, f"{work_dir}/texts")
 
-    links, groups = [], None
-    for turn in range(PASSES):
+    links, groups = None, None
+    for turn in range(2):
         live = members.withColumn("group", F.col("id"))
         if groups is not None:
-            live = members.join(groups, members["id"] == groups["node"], "left").select(
-                "id", "band", F.coalesce("component", "id").alias("group")
+            live = members.join(groups, members["id"] == groups["node"], "left").withColumn(
+                "group", F.coalesce("component", "id")
             )
+        # Texts that share a passage are most like the shortest of them, so that is the first centre.
+        # Copies with different edits are most like their original, which shares most bands with others.
+        ranks = [F.col("size")]
+        if turn:
+            met = members.groupBy("id").agg(F.sum("n").alias("met"))
+            live = live.join(met, "id")
+            ranks = [-F.col("met"), F.xxhash64("id")]
+        drawn = [F.min(F.struct(rank.alias("rank"), "id", "size", "group")) for rank in ranks]
         centres = (
             live.groupBy("band")
-            .agg(
-                F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("rank"), "id", "group")).alias("centre"),
-                F.min("group").alias("_a"),
-                F.max("group").alias("_b"),
-            )
+            .agg(F.array(*drawn).alias("centres"), F.min("group").alias("_a"), F.max("group").alias("_b"))
             .filter("_a <> _b")
+            .select("band", F.explode(F.array_distinct("centres")).alias("centre"))
         )
         centres = stage_table(centres, f"{work_dir}/centres-{turn}")
         pairs = (
             live.join(centres, "band")
             .filter("group <> centre.group")
+            .filter(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
             .select(F.col("centre.id").alias("centre"), F.col("id").alias("member"))
             .distinct()
         )
@@ -202,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         )
         found = stage_table(found, f"{work_dir}/links-{turn}")
         if not found.isEmpty():
-            links.append(found)
-            groups = connected_components(reduce(DataFrame.union, links))
+            links = found if links is None else groups.select("node", F.col("component").alias("near")).union(found)
+            groups = stage_table(connected_components(links), f"{work_dir}/groups-{turn}")
     result = texts.select("id").distinct().join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))
     if groups is not None:
         result = result.join(groups, result["first"] == groups["node"], "left").withColumn(
