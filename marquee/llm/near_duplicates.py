@@ -161,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("_a"), F.max("id").alias("_b"))
     shared = stage_table(shared.filter("_a <> _b").select("band", "n"), f"{work_dir}/shared")
     members = stage_table(members.join(shared, "band").distinct(), f"{work_dir}/members")
-    candidates = texts.join(members.select("id").distinct(), "id", "left_semi")
+    # The candidates grow with the corpus, so they are matched by a shuffle at any size.
+    candidates = texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     candidates = stage_table(candidates, f"{work_dir}/texts")
 
     links, groups = None, None
