@@ -1,25 +0,0 @@
-"""Column expressions shared by every stage: comparison keys and text parsers."""
-
-from marquee.functions.text import (
-    amount,
-    attendance_date,
-    identity_key,
-    is_blank,
-    is_present,
-    legacy_id,
-    match_key,
-    sale_time,
-    show_key,
-)
-
-__all__ = [
-    "amount",
-    "attendance_date",
-    "identity_key",
-    "is_blank",
-    "is_present",
-    "legacy_id",
-    "match_key",
-    "sale_time",
-    "show_key",
-]

@@ -46,17 +46,13 @@ def number_by_ranges(
     order: Sequence[Column],
     out_col: str,
     partitions: int | None = None,
-    single_task_limit: int = 1_000_000,
 ) -> DataFrame:
     """Add ``out_col`` = 1..N by ``order`` (ascending sort keys), dense and repeatable.
 
-    The input is checkpointed once and counted.  Up to ``single_task_limit``
-    rows (a checked bound) are numbered by one ordered window; more rows are
-    range-partitioned, checkpointed again and numbered per partition.
+    The input is checkpointed, range-partitioned, checkpointed again and
+    numbered per partition, whatever its size.
     """
     staged = checkpointed(df)
-    if staged.count() <= single_task_limit:
-        return staged.withColumn(out_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     n = _partitions(df, partitions)
     frozen = checkpointed(staged.repartitionByRange(n, *order).sortWithinPartitions(*order))
     positioned = frozen.withColumn("_pos", F.monotonically_increasing_id()).withColumn(

@@ -7,10 +7,9 @@ prefix rule matches a value that starts with its pattern ignoring case, and a
 matched value becomes the rule's label.  Unmatched values and NULL stay.  Each
 pass sees the previous pass's output, so repaired labels are classified too.
 
-Rule tables are configuration.  Up to ``MAX_INLINE_RULES`` rules are compiled
-into one map lookup plus a short CASE chain per pass: a narrow projection with
-no shuffle and no join.  Larger rule tables are applied by joining the
-distinct labels to the rules and the resulting mapping back to the rows.
+Rule tables are configuration, written by hand.  They are compiled into one map
+lookup plus a short CASE chain per pass: a narrow projection with no shuffle
+and no join.
 """
 
 from __future__ import annotations
@@ -22,14 +21,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
 
-MAX_INLINE_RULES = 5000
-
-
-def _rules_of_pass(rules: DataFrame, pass_no: int) -> DataFrame:
-    return rules.filter(F.col("pass") == pass_no).select(
-        "rule_id", F.lower(F.col("match_kind")).alias("match_kind"), "pattern", "new_label"
-    )
-
 
 def _inline_pass(value: Column, rows: list) -> Column:
     """Recode ``value`` with collected rules of one pass: lowest matching rule_id wins."""
@@ -63,84 +54,19 @@ def _inline_pass(value: Column, rows: list) -> Column:
     return F.coalesce(best.getField("l"), value)
 
 
-def _collect_rules(rules: DataFrame, limit: int) -> list | None:
-    """All rules as rows when there are at most ``limit`` of them, else None (one job)."""
+def recode_cascade(
+    df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int] = (1, 2)
+) -> DataFrame:
+    """Recode ``column`` through the given passes in order, each seeing the previous output."""
     rows = rules.select(
         "rule_id", "pass", F.lower(F.col("match_kind")).alias("match_kind"), "pattern", "new_label"
-    ).limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def recode_inline(
-    df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int], rows: list | None = None
-) -> DataFrame:
-    """Apply the passes as expressions compiled from the (collected, bounded) rule table."""
-    if rows is None:
-        rows = _collect_rules(rules, MAX_INLINE_RULES)
-        if rows is None:
-            raise ValueError(f"more than {MAX_INLINE_RULES} rules; use recode_by_join")
+    ).collect()
     value = F.col(column)
     for p in passes:
         value = _inline_pass(value, [r for r in rows if r["pass"] == p])
     return df.withColumn(column, value)
 
 
-def _mapping_by_join(labels: DataFrame, rules: DataFrame) -> DataFrame:
-    """(label, new_label) for every distinct label some rule of one pass matches."""
-    exact = (
-        labels.join(
-            rules.filter(F.col("match_kind") == "exact")
-            .select("rule_id", "new_label", match_key("pattern").alias("_k")),
-            match_key(F.col("label")) == F.col("_k"),
-        )
-        .select("label", "rule_id", "new_label")
-    )
-    prefixes = rules.filter(F.col("match_kind") == "prefix").select(
-        "rule_id", "new_label", F.lower("pattern").alias("_p"), F.char_length("pattern").alias("_n")
-    )
-    # Each label is expanded into its own prefixes, so the prefix match is an equi-join.
-    prefix = (
-        labels.filter(F.char_length("label") > 0)
-        .withColumn("_n", F.explode(F.sequence(F.lit(1), F.char_length("label"))))
-        .withColumn("_p", F.substring(F.lower("label"), 1, F.col("_n")))
-        .join(prefixes, ["_n", "_p"])
-        .select("label", "rule_id", "new_label")
-    )
-    return (
-        exact.unionByName(prefix)
-        .groupBy("label")
-        .agg(F.min(F.struct("rule_id", "new_label")).getField("new_label").alias("new_label"))
-    )
-
-
-def recode_by_join(df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int]) -> DataFrame:
-    """Apply the passes by joining distinct labels to the rules; for very large rule tables."""
-    labels = df.select(F.col(column).alias("label")).filter(F.col("label").isNotNull()).distinct()
-    current = labels.withColumn("value", F.col("label"))
-    for p in passes:
-        step = _mapping_by_join(current.select(F.col("value").alias("label")).distinct(),
-                                _rules_of_pass(rules, p))
-        current = (
-            current.join(step.withColumnRenamed("label", "value"), "value", "left")
-            .select("label", F.coalesce("new_label", "value").alias("value"))
-        )
-    return (
-        df.join(current.withColumnRenamed("label", column), column, "left")
-        .withColumn(column, F.coalesce(F.col("value"), F.col(column)))
-        .drop("value")
-    )
-
-
-def recode_cascade(
-    df: DataFrame, column: str, rules: DataFrame, passes: Sequence[int] = (1, 2)
-) -> DataFrame:
-    """Recode ``column`` through the given passes in order, each seeing the previous output."""
-    rows = _collect_rules(rules, MAX_INLINE_RULES)
-    if rows is not None:
-        return recode_inline(df, column, rules, passes, rows)
-    return recode_by_join(df, column, rules, passes)
-
-
 def classes_of(rules: DataFrame, final_pass: int = 2) -> DataFrame:
     """The admission classes: distinct labels of the final pass's rules."""
     return rules.filter(F.col("pass") == final_pass).select(F.col("new_label").alias("class")).distinct()

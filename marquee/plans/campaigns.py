@@ -133,15 +133,17 @@ def stamp_sales(
 def fix_campaign_dates(crm_campaigns: DataFrame, show_list: DataFrame) -> DataFrame:
     """CRM campaigns whose name is a performance in the show list take its show date.
 
-    A name whose show rows disagree on the date fails the job rather than
-    choosing one.
+    A name whose show rows disagree on the date, a missing one included, fails
+    the job rather than choosing one.
     """
     dates = show_list.groupBy(match_key("child_name").alias("_name")).agg(
-        F.min("show_date").alias("_lo"), F.max("show_date").alias("_hi")
+        F.min("show_date").alias("_lo"),
+        F.max("show_date").alias("_hi"),
+        F.max(F.col("show_date").isNull()).alias("_undated"),
     )
     joined = crm_campaigns.join(dates, match_key("name") == F.col("_name"), "left")
     matched = F.col("_name").isNotNull()
-    conflict = matched & (F.col("_lo") != F.col("_hi"))
+    conflict = matched & ((F.col("_lo") != F.col("_hi")) | (F.col("_undated") & F.col("_lo").isNotNull()))
     fixed = F.when(
         conflict,
         F.raise_error(F.concat(F.lit("show dates disagree for campaign "), F.col("name"))).cast("string"),

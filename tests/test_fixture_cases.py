@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.merge import insert_missing, update_from, update_from_guarded
 from marquee.operators.numbering import number_by_buckets, number_by_ranges
-from marquee.operators.recode import recode_by_join, recode_cascade, recode_inline
+from marquee.operators.recode import recode_cascade
 from marquee.operators.validate import rejected_rows, validate_sales
 from marquee.plans import campaigns, contacts, loading, orders
 from marquee.plans.contacts import usable_name
@@ -120,7 +120,7 @@ def rules(spark):
     return spark.createDataFrame(RULES, "rule_id bigint, pass int, match_kind string, pattern string, new_label string")
 
 
-@pytest.mark.parametrize("recode", [recode_cascade, recode_inline, recode_by_join])
+@pytest.mark.parametrize("recode", [recode_cascade])
 def test_two_pass_cascade(spark, rules, recode):
     labels = ["Standard ?? Duo", "Promo 3", " ", "", "Mystery", None, "STANDARD ", "promo"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(labels)], "i int, t string")
@@ -268,7 +268,7 @@ def test_validation_reasons(spark):
 def test_numbering_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(i * 7 % 101, ) for i in range(101)], "v bigint")
     for numbered in (number_by_buckets(df, "v", "n", rows_per_bucket=10),
-                     number_by_ranges(df, [F.col("v")], "n", partitions=4, single_task_limit=10)):
+                     number_by_ranges(df, [F.col("v")], "n", partitions=4)):
         got = sorted((r.v, r.n) for r in numbered.collect())
         assert [n for _, n in got] == list(range(1, 102))
 
@@ -304,3 +304,22 @@ def test_update_on_composite_key_rewrites_a_key_column(spark):
                       {"event_id": "new_id"})
     assert sorted(tuple(r) for r in got.collect()) == [("A", "9/30/2016", 1), ("B", "10/1/2016", 2),
                                                        ("C", "1/1/2017", 9)]
+
+
+def test_campaign_date_missing_in_one_of_two_show_rows_fails(spark):
+    campaigns_table = spark.createDataFrame(
+        [("c1", "p1", "2018 Neon 1", "2018-01-01", "2018-02-01")], "campaign_id string, parent_id string, name string, start_date string, end_date string"
+    )
+    shows = spark.createDataFrame([("2018 Neon 1", "1/5/2018"), ("2018 neon 1 ", None)], "child_name string, show_date string")
+    from marquee.plans.campaigns import fix_campaign_dates
+
+    with pytest.raises(Exception, match="show dates disagree"):
+        fix_campaign_dates(campaigns_table, shows).collect()
+
+
+def test_unknown_match_kind_fails_and_empty_prefix_matches_all(spark):
+    labels = spark.createDataFrame([("Duo",), ("",)], "label string")
+    rules = lambda kind: spark.createDataFrame([(1, 1, kind, "", "Any")], "rule_id int, pass int, match_kind string, pattern string, new_label string")
+    assert {r.label for r in recode_cascade(labels, "label", rules("prefix"), (1,)).collect()} == {"Any"}
+    with pytest.raises(ValueError, match="unknown match_kind"):
+        recode_cascade(labels, "label", rules("suffix"), (1,))

@@ -23,8 +23,8 @@ def test_numbers_are_dense_and_independent_of_partitioning(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b int").withColumn("u", F.monotonically_increasing_id())
     frozen = df.repartition(parts)
     order = [F.col("a"), F.col("b"), F.col("u")]
-    one = number_by_ranges(frozen, order, "n", partitions=parts, single_task_limit=0)
-    two = number_by_ranges(frozen.coalesce(1), order, "n", single_task_limit=10**6)
+    one = number_by_ranges(frozen, order, "n", partitions=parts)
+    two = number_by_ranges(frozen.coalesce(1), order, "n", partitions=1)
     a = {(r.a, r.b, r.u): r.n for r in one.collect()}
     b = {(r.a, r.b, r.u): r.n for r in two.collect()}
     assert a == b and sorted(a.values()) == list(range(1, len(rows) + 1))
