@@ -2,20 +2,23 @@
 
 Files are comma-separated with text in double quotes and quotes doubled.
 NULL is written as the token ``\\N`` so that NULL, '' and spaces survive a
-round trip, and leading and trailing spaces are never trimmed.  Readers bind
-fields by position to an explicit schema and never infer one.  Exports are
-folders of part files, one per partition, written in parallel.
+round trip; text that reads ``\\N`` itself gets one more backslash in the file.
+Leading and trailing spaces are never trimmed, and quoted text may hold line
+breaks.  Readers bind fields by position to an explicit schema and never infer
+one.  Exports are folders of part files of bounded size, written in parallel:
+a file whose text may hold line breaks is read by one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 NULL_TOKEN = "\\N"
+ROWS_PER_FILE = 500_000
 
 _COMMON = {
     "sep": ",",
@@ -26,19 +29,42 @@ _COMMON = {
 }
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def _escape_token(df: DataFrame) -> DataFrame:
+    """Add a backslash to text made of backslashes and a final N, so none reads as NULL."""
+    def escaped(c: str) -> Column:
+        text = F.col(f"`{c}`")
+        return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+    return df.withColumns({c: escaped(c) for c in _text_columns(df)})
+
+
+def _unescape_token(df: DataFrame) -> DataFrame:
+    def plain(c: str) -> Column:
+        text = F.col(f"`{c}`")
+        return F.when(text.rlike(r"^\\{2,}N$"), F.expr(f"substring(`{c}`, 2)")).otherwise(text)
+
+    return df.withColumns({c: plain(c) for c in _text_columns(df)})
+
+
 def csv_load(
     spark: SparkSession,
     path: str,
     schema: StructType,
     header: bool = True,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV bound by position to ``schema``; the header line, if any, is skipped.
 
-    ``multiline`` allows quoted line breaks but stops Spark from splitting a
-    file across tasks, so it is off unless the data needs it.
+    Quoted line breaks are part of the text.  Spark then reads each file in one
+    task, so a large table should come as a folder of part files; for a single
+    large file known to have no line breaks in its text, ``multiline=False``
+    lets Spark split it.
     """
-    return (
+    reader = (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("header", header)
@@ -47,8 +73,11 @@ def csv_load(
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    if multiline:
+        # Named, not detected: detection would turn carriage returns in text into line feeds.
+        reader = reader.option("lineSep", "\n")
+    return _unescape_token(reader.csv(path))
 
 
 def csv_load_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -64,12 +93,14 @@ def csv_export(
     line_sep: str = "\n",
 ) -> None:
     """Write ``df`` as CSV: text quoted, quotes doubled, NULL as ``\\N``, spaces kept."""
-    out = df.coalesce(1) if single_file else df
+    text = _escape_token(df)
+    out = text.coalesce(1) if single_file else text
     (
         out.write.mode("overwrite")
         .options(**_COMMON)
         .option("header", header)
         .option("quoteAll", True)
+        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
         .option("lineSep", line_sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

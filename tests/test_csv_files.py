@@ -11,12 +11,15 @@ from marquee.sources.csv_files import csv_export, csv_export_header, csv_load, c
 
 SCHEMA = StructType([StructField(c, StringType(), True) for c in ("a", "b", "zip")])
 
-# Made-up values exercising the dialect: separators, quotes, padding, empties and NULLs.
+# Made-up values exercising the dialect: separators, quotes, padding, line breaks, empties and NULLs.
 ROWS = [
     ("x,y", 'say "hi"', "02134"),
     ("  padded  ", "", None),
     (None, " ", "Ünïcode"),
     ("back\\slash", "semi;colon", "00000"),
+    ("two\nlines", "carriage\rreturn", "both\r\n"),
+    ("\\N", "\\\\N", "\\"),
+    ("\r", "\n", "\r\n"),
 ]
 
 
