@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import campaigns, contacts, estimates, loading, models, orders, reports
+from marquee.plans import campaigns, contacts, crm_sync, estimates, loading, models, orders, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -371,3 +371,48 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     return reports.campaign_ticket_totals(run.line_links())
+
+
+def buyer_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.buyer_retention_by_year(_run(spark, data_dir).facts())
+
+
+def productions_sharing_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.productions_sharing_buyers(_run(spark, data_dir).facts())
+
+
+# Keeping the CRM in step ------------------------------------------------------------
+def reconcile_tickets_by_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and loaded tickets per order, from the CRM's returned opportunity file."""
+    run = _run(spark, data_dir)
+    return crm_sync.reconcile_tickets_by_opportunity(
+        run.facts(), run.inputs.crm_contacts, read_table(spark, data_dir, "crm_opportunities"), run.inputs.crm_tickets
+    )
+
+
+def ticket_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket lines to load again and surplus CRM tickets to delete."""
+    run = _run(spark, data_dir)
+    return crm_sync.ticket_repair_plan(
+        run.facts(with_class=True), read_table(spark, data_dir, "crm_opportunities"), run.inputs.crm_tickets
+    )
+
+
+def contact_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts to create and to update in the CRM, each written as an upload file."""
+    run = _run(spark, data_dir)
+    plan = run.stage("contact_sync_plan", lambda: crm_sync.contact_sync_plan(
+        run.contacts_with_ids(), run.inputs.crm_contacts, read_table(spark, data_dir, "crm_contact_details")))
+    csv_export(plan.filter("action = 'create'").drop("contact_id", "action"),
+               run.export_path("contacts_to_create_csv"), header=True)
+    csv_export(plan.filter("action = 'update'").drop("action"), run.export_path("contacts_to_update_csv"), header=True)
+    return plan
+
+
+def merge_duplicate_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM contacts to merge away; the CRM's tickets are written with their new contact IDs."""
+    run = _run(spark, data_dir)
+    moves = run.stage("duplicate_contact_moves", lambda: crm_sync.duplicate_contact_moves(
+        run.inputs.crm_contacts, read_table(spark, data_dir, "crm_contact_details"), run.inputs.crm_tickets))
+    csv_export(crm_sync.move_tickets(run.inputs.crm_tickets, moves), run.export_path("moved_tickets_csv"), header=True)
+    return moves

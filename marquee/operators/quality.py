@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,25 +31,41 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count")).filter(F.col("count") > 1)
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """SHA-256 of the columns as JSON; NULL fields are omitted, so NULL and '' differ."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def identical_groups(df: DataFrame, id_col: str, ignore: Sequence[str], first: str, size: str, ids: str) -> DataFrame:
     """Groups of two or more rows equal in every column but ``ignore``, NULL equal to NULL.
 
-    The group key is every other column; grouping treats NULLs as equal.  The
-    ID list of a group is the output itself, sorted ascending.
+    Rows are compared by fingerprint, and only IDs of rows that have an equal
+    are gathered.  The ID list of a group is the output itself, sorted ascending.
     """
     keys = [c for c in df.columns if c not in set(ignore) | {id_col}]
+    prints = df.select(row_fingerprint(keys).alias("_key"), id_col)
+    repeated = prints.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("_key")
     return (
-        df.groupBy(*keys)
+        prints.join(repeated, "_key", "left_semi")
+        .groupBy("_key")
         .agg(
             F.min(id_col).alias(first),
             F.count(F.lit(1)).alias(size),
             F.array_sort(F.collect_list(id_col)).alias(ids),
         )
-        .filter(F.col(size) >= 2)
         .select(first, size, ids)
     )
 
 
+def first_lines(df: DataFrame, id_col: str, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per group of rows equal in ``columns``: the smallest ``id_col`` and its ``keep`` columns."""
+    return (
+        df.groupBy(row_fingerprint(columns).alias("_key"))
+        .agg(F.min(F.struct(id_col, *keep)).alias("_first"))
+        .select("_first.*")
+    )
+
+
 def key_coverage(left: DataFrame, right: DataFrame, key: str, names=("left_only", "right_only")) -> DataFrame:
     """Keys present on one side only, with the side they are on."""
     lk = left.select(F.col(key).alias("_l")).filter(F.col("_l").isNotNull()).distinct()

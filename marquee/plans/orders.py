@@ -198,10 +198,6 @@ def reconcile_tickets_by_campaign(sales_campaigns: DataFrame, crm_tickets: DataF
     return reconcile_counts(sales_campaigns, crm_tickets, "campaign_id")
 
 
-def reconcile_tickets_by_opportunity(sales_opportunities: DataFrame, crm_tickets: DataFrame) -> DataFrame:
-    return reconcile_counts(sales_opportunities, crm_tickets, "opportunity_id")
-
-
 def sales_without_crm_ids(line_links: DataFrame) -> DataFrame:
     """Lines missing a CRM contact ID or a performance campaign ID."""
     return (

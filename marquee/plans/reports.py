@@ -342,6 +342,74 @@ def campaign_ticket_totals(line_links: DataFrame) -> DataFrame:
     )
 
 
+def buyer_retention_by_year(facts: DataFrame) -> DataFrame:
+    """How many buyers of each first year come back in each later year, and their share."""
+    years = (
+        facts.filter(F.col("email_key").isNotNull() & F.col("attend_date").isNotNull())
+        .groupBy("email_key")
+        .agg(F.collect_set(F.year("attend_date")).alias("_years"))
+        .select(F.array_min("_years").alias("first_year"), F.explode("_years").alias("year"))
+    )
+    counts = years.groupBy("first_year", "year").agg(F.count(F.lit(1)).alias("buyers"))
+    # Everyone attends in their first year, so that row holds the size of the whole group.
+    first = counts.filter("year = first_year").select("first_year", F.col("buyers").alias("_all"))
+    return counts.join(first, "first_year").select(
+        "first_year", "year", "buyers", (F.col("buyers") / F.col("_all")).alias("share")
+    )
+
+
+def productions_sharing_buyers(facts: DataFrame) -> DataFrame:
+    """Pairs of productions with common buyers, and how much more often than by chance.
+
+    Buyers with the same set of titles are counted together first, so the pairs
+    made grow with the different sets of titles, not with the buyers.
+    """
+    sets = (
+        facts.filter(F.col("email_key").isNotNull() & (F.col("event_key") != ""))
+        .groupBy("email_key")
+        .agg(F.array_sort(F.collect_set("event_key")).alias("titles"))
+        .groupBy("titles")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    buyers = sets.select(F.explode("titles").alias("title"), "n").groupBy("title").agg(F.sum("n").alias("buyers"))
+    everyone = sets.agg(F.sum("n").alias("_all"))
+    pairs = (
+        sets.select("titles", "n", F.posexplode("titles").alias("_at", "title_a"))
+        .select("title_a", "n", F.explode(F.expr("slice(titles, _at + 2, size(titles))")).alias("title_b"))
+        .groupBy("title_a", "title_b")
+        .agg(F.sum("n").alias("shared"))
+    )
+    return (
+        pairs.join(buyers.select(F.col("title").alias("title_a"), F.col("buyers").alias("buyers_a")), "title_a")
+        .join(buyers.select(F.col("title").alias("title_b"), F.col("buyers").alias("buyers_b")), "title_b")
+        .join(F.broadcast(everyone))
+        .select("title_a", "title_b", "buyers_a", "buyers_b", "shared",
+                (F.col("shared").cast("double") * F.col("_all")
+                 / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift"))
+    )
+
+
+BUYER_RETENTION_BY_YEAR_SQL = f"""
+WITH {_S},
+y AS (SELECT DISTINCT email_key, year(attend_date)::INT AS year FROM s
+      WHERE email_key IS NOT NULL AND attend_date IS NOT NULL),
+f AS (SELECT email_key, min(year) AS first_year FROM y GROUP BY ALL),
+g AS (SELECT first_year, count(*) AS everyone FROM f GROUP BY ALL)
+SELECT first_year, year, count(*) AS buyers, count(*) / any_value(everyone)::DOUBLE AS share
+FROM y JOIN f USING (email_key) JOIN g USING (first_year) GROUP BY first_year, year
+"""
+
+PRODUCTIONS_SHARING_BUYERS_SQL = f"""
+WITH {_S},
+b AS (SELECT DISTINCT email_key, event_key AS title FROM s WHERE email_key IS NOT NULL AND event_key <> ''),
+n AS (SELECT title, count(*) AS buyers FROM b GROUP BY ALL)
+SELECT p.title_a, p.title_b, x.buyers AS buyers_a, y.buyers AS buyers_b, shared,
+       shared::DOUBLE * (SELECT count(DISTINCT email_key) FROM b) / (x.buyers::DOUBLE * y.buyers) AS lift
+FROM (SELECT a.title AS title_a, c.title AS title_b, count(*) AS shared
+      FROM b a JOIN b c ON c.email_key = a.email_key AND a.title < c.title GROUP BY ALL) p
+JOIN n x ON x.title = p.title_a JOIN n y ON y.title = p.title_b
+"""
+
 REJECTS_BY_REASON_SQL = f"""
 SELECT reason, count(*) AS lines
 FROM (SELECT unnest(reasons) AS reason FROM ({SALES_REJECTS_SQL}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.quality import row_fingerprint
 from marquee.operators.validate import REASONS, accepted_rows, validate_sales
 from marquee.sources.schemas import SALES_TEXT_COLUMNS
 from marquee.streaming.common import read_batches, run_to_completion, sales_stream, write_batch
@@ -38,11 +39,6 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return lines.filter(F.col("status") == "rejected").select("line_no", REASONS)
 
 
-def line_fingerprint(columns: list[str] = SALES_TEXT_COLUMNS) -> F.Column:
-    """SHA-256 of all fields as JSON; NULL fields are omitted, so NULL and '' differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 def dedupe_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str) -> None:
     """Keep, per group of equal lines, the smallest line number seen so far.
 
@@ -54,7 +50,7 @@ def dedupe_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: s
     """
     firsts = (
         sales_stream(spark, landing)
-        .withColumn("_key", line_fingerprint())
+        .withColumn("_key", row_fingerprint(SALES_TEXT_COLUMNS))
         .groupBy("_key")
         .agg(F.min("line_no").alias("line_no"))
     )

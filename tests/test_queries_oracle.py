@@ -12,7 +12,7 @@ import os
 import pytest
 
 import marquee.jobs as jobs
-from marquee.plans import campaigns, contacts, loading, orders, reports
+from marquee.plans import campaigns, contacts, crm_sync, loading, orders, reports
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -74,6 +74,12 @@ CASES = [
     ("incremental_contact_upsert", contacts.GOLDEN_CONTACTS_SQL),
     ("rejects_by_reason", reports.REJECTS_BY_REASON_SQL),
     ("campaign_ticket_totals", reports.CAMPAIGN_TICKET_TOTALS_SQL),
+    ("buyer_retention_by_year", reports.BUYER_RETENTION_BY_YEAR_SQL),
+    ("productions_sharing_buyers", reports.PRODUCTIONS_SHARING_BUYERS_SQL),
+    ("reconcile_tickets_by_opportunity", crm_sync.RECONCILE_TICKETS_BY_OPPORTUNITY_SQL),
+    ("ticket_repair_plan", crm_sync.TICKET_REPAIR_PLAN_SQL),
+    ("contact_sync_plan", crm_sync.CONTACT_SYNC_PLAN_SQL),
+    ("merge_duplicate_crm_contacts", crm_sync.MERGE_DUPLICATE_CRM_CONTACTS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
