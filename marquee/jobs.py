@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import campaigns, contacts, crm_sync, estimates, loading, models, orders, reports
+from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, models, orders, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -19,7 +19,7 @@ from marquee.sources.schemas import (
     RAW_SALES_SCHEMA,
 )
 from marquee.sources.staging import new_work_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import MigrationInputs, read_table
 from marquee.streaming.contacts import ContactTable
 from pyspark.sql.types import (
     DecimalType,
@@ -360,7 +360,7 @@ def incremental_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_table(spark, data_dir, "ticket_sales")
     cutoff = sales.agg(F.percentile_approx("line_no", 0.5, 10_000)).first()[0]
     table = ContactTable(spark, new_work_dir(spark, "contact-table"))
-    table.create(sales.filter(F.col("line_no") <= cutoff), f"lines<={cutoff}")
+    table.merge(sales.filter(F.col("line_no") <= cutoff), f"lines<={cutoff}")
     return table.merge(sales.filter(F.col("line_no") > cutoff), f"lines>{cutoff}")
 
 
@@ -416,3 +416,8 @@ def merge_duplicate_crm_contacts(spark: SparkSession, data_dir: str) -> DataFram
         run.inputs.crm_contacts, read_table(spark, data_dir, "crm_contact_details"), run.inputs.crm_tickets))
     csv_export(crm_sync.move_tickets(run.inputs.crm_tickets, moves), run.export_path("moved_tickets_csv"), header=True)
     return moves
+
+
+def migrate_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole migration over a folder of CSV files; returns the ticket records it wrote for upload."""
+    return handover.migrate(MigrationRun(spark, MigrationInputs.from_csv(spark, data_dir)))

@@ -78,19 +78,17 @@ CRM_CAMPAIGNS_SCHEMA = StructType(
     + [StructField("is_active", IntegerType(), True), StructField("status", StringType(), True)]
 )
 
-CRM_OPPORTUNITIES_SCHEMA = StructType([
-    StructField("opportunity_id", StringType(), True),
-    StructField("account_id", StringType(), True),
-    StructField("order_id", LongType(), True),
-    StructField("campaign_id", StringType(), True),
-    StructField("amt_paid", StringType(), True),
-    StructField("date_attending", StringType(), True),
-    StructField("ticket_type", StringType(), True),
-    StructField("name", StringType(), True),
-    StructField("stage_name", StringType(), True),
-    StructField("record_type_id", StringType(), True),
-    StructField("status", StringType(), True),
-])
+# The file the CRM returns for uploaded orders; ``order_id`` is the ticketing system's.
+CRM_OPPORTUNITIES_SCHEMA = StructType(
+    [StructField(c, StringType(), True)
+     for c in ("opportunity_id", "account_id", "order_id", "campaign_id", "amount", "date",
+               "description", "name", "stage_name", "record_type_id", "status")]
+)
+
+HAND_PATCHES_SCHEMA = StructType(
+    [StructField("patch_id", LongType(), True)]
+    + [StructField(c, StringType(), True) for c in ("record_type", "record_key", "field", "new_value")]
+)
 
 CRM_TICKETS_SCHEMA = StructType(
     [StructField(c, StringType(), True)

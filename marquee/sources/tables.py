@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import schemas
@@ -33,6 +33,7 @@ class MigrationInputs:
     crm_tickets: DataFrame
     label_rules: DataFrame
     crm_opportunities: DataFrame | None = None
+    hand_patches: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "MigrationInputs":
@@ -43,8 +44,9 @@ class MigrationInputs:
         """Read the inputs as the CSV files the ticketing system, people and the CRM hand over.
 
         Files are ``{name}.csv`` in ``data_dir``, bound by position to the
-        declared schemas; the extra contact list has no header line.  A
-        ``crm_opportunities.csv`` is read when present.
+        declared schemas; the extra contact list has no header line.  The CRM's
+        returned orders (``crm_opportunities.csv``) and ``hand_patches.csv`` are
+        read when present.
         """
         base = data_dir.rstrip("/")
         declared = {
@@ -59,9 +61,16 @@ class MigrationInputs:
         tables["extra_contacts"] = csv_load_headerless(
             spark, f"{base}/extra_contacts.csv", schemas.EXTRA_CONTACTS_SCHEMA
         )
-        opportunities = f"{base}/crm_opportunities.csv"
-        if os.path.exists(opportunities.removeprefix("file:")):
-            tables["crm_opportunities"] = csv_load(spark, opportunities, schemas.CRM_OPPORTUNITIES_SCHEMA)
+        optional = {
+            "crm_opportunities": schemas.CRM_OPPORTUNITIES_SCHEMA,
+            "hand_patches": schemas.HAND_PATCHES_SCHEMA,
+        }
+        for name, schema in optional.items():
+            try:
+                tables[name] = csv_load(spark, f"{base}/{name}.csv", schema)
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return cls(**tables)
 
     def with_crm_opportunities(self, df: DataFrame) -> "MigrationInputs":

@@ -1,103 +1,102 @@
 """Keeping the golden contact table current from arriving or incremental lines.
 
-The table's state is ``plans.contacts.contact_state``: per (email, name pair)
-line counts, the pair's first spelling, and the best address and phone seen.
-States merge associatively, so each batch is folded in without rereading
-history, and the contacts derived from the state equal a full recomputation.
+The table is split into buckets by email.  Each bucket holds the contacts and
+the state they follow from, ``plans.contacts.contact_state``: line counts per
+(email, name pair), the pair's first spelling, and the best address and phone.
+States merge associatively, so a batch is folded in without rereading history,
+and the contacts equal a full recomputation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.contacts import contact_state, contacts_from_state, merge_contact_state
 from marquee.plans.loading import sales_facts
+from marquee.sources.schemas import RAW_SALES_SCHEMA
 from marquee.sources.staging import stage_table
-from marquee.streaming.common import read_batches, run_to_completion, sales_stream, write_batch
+from marquee.streaming.common import read_batches, run_to_completion, sales_stream
 
-
-def _latest_version(versions: DataFrame | None, before: int | None = None) -> DataFrame | None:
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("batch_id") < before)
-    top = versions.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return None
-    return versions.filter(F.col("batch_id") == top).drop("batch_id")
-
-
-def contact_upsert_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str) -> None:
-    """Fold each arriving batch into the contact state kept in Spark's state store.
-
-    The state is ``contact_state`` maintained by a streaming aggregation per
-    (email, name pair); each batch writes only the pairs it changed (update
-    mode), so the work per batch follows the batch, not the history.  The
-    contact table is the latest row of every pair, reduced per email.
-    """
-    state = contact_state(sales_facts(sales_stream(spark, landing)))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/contact_pairs", batch_id)
-
-    run_to_completion(state, handle, checkpoint, output_mode="update")
-
-
-def read_stream_contacts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The contact table: each pair's latest state, then one contact per email."""
-    updates = read_batches(spark, f"{out_dir}/contact_pairs")
-    latest = updates.groupBy("email_key", "_nf", "_nl").agg(
-        F.max(F.struct("batch_id", "_lines", "_spelling", "_address", "_phone")).alias("_s")
-    ).select("email_key", "_nf", "_nl", "_s._lines", "_s._spelling", "_s._address", "_s._phone")
-    return contacts_from_state(latest)
+MANIFEST_SCHEMA = "version bigint, bucket int, written bigint, batch string"
 
 
 class ContactTable:
-    """A contact table kept as versioned state, merged with named batches of lines.
-
-    Each version is a full state under ``{path}/version={n}`` with the list
-    of batches folded into it; merging a batch already in that list changes
-    nothing, so a retried merge is harmless.
+    """A contact table on plain files, merged with named batches of export lines.
+
+    A merge rewrites only the buckets of the emails in its batch, under a new
+    version, and then writes the manifest: one small file that names each
+    bucket's newest version and every batch merged so far.  The manifest is the
+    only commit.  A merge stopped before it leaves the table as it was, and a
+    batch that the manifest names is never merged again, so any merge can be
+    retried.  One writer at a time is assumed.  Choose ``buckets`` by the size
+    that the table will reach: a merge rewrites whole buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+        self._no_state = contact_state(sales_facts(spark.createDataFrame([], RAW_SALES_SCHEMA)))
+
+    def _manifest(self) -> tuple[int, dict[int, int], list[str]]:
+        """The newest version, the version that wrote each bucket, and the merged batches."""
+        stored = read_batches(self.spark, f"{self.path}/manifest")
+        if stored is None:
+            return 0, {}, []
+        newest = stored.agg(F.max("version")).first()[0]
+        rows = stored.filter(F.col("version") == newest).collect()
+        return (newest, {r.bucket: r.written for r in rows if r.bucket is not None},
+                [r.batch for r in rows if r.batch is not None])
+
+    def _read(self, name: str, written: dict[int, int], empty: DataFrame) -> DataFrame:
+        if not written:
+            return empty
+        paths = [f"{self.path}/{name}/version={v}/bucket={b}" for b, v in sorted(written.items())]
+        return self.spark.read.schema(empty.schema).parquet(*paths)
+
+    def _bucket(self, email: str) -> Column:
+        return F.pmod(F.xxhash64(email), F.lit(self.buckets)).cast("int")
+
+    def _write(self, df: DataFrame, name: str, version: int, email: str) -> None:
+        bucketed = df.withColumn("bucket", self._bucket(email)).hint("rebalance", "bucket")
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{name}/version={version}")
 
-    def _versions(self) -> DataFrame | None:
-        return read_batches(self.spark, f"{self.path}/state")
+    def merge(self, lines: DataFrame, batch: str) -> DataFrame:
+        """Upsert a named batch of raw export lines by email; returns the contact table."""
+        newest, written, merged = self._manifest()
+        if batch in merged:
+            return self.contacts()
+        version = newest + 1
+        arrived = stage_table(contact_state(sales_facts(lines)).withColumn("bucket", self._bucket("email_key")),
+                              f"{self.path}/arrived/version={version}")
+        touched = {r.bucket: version for r in arrived.select("bucket").distinct().collect()}
+        if touched:
+            before = self._read("state", {b: v for b, v in written.items() if b in touched}, self._no_state)
+            self._write(merge_contact_state(before, arrived.drop("bucket")), "state", version, "email_key")
+            self._write(contacts_from_state(self._read("state", touched, self._no_state)), "contacts", version, "email")
+        self._commit(version, {**written, **touched}, [*merged, batch])
+        return self.contacts()
 
-    def _applied(self, version: int) -> set[str]:
-        ledger = read_batches(self.spark, f"{self.path}/ledger")
-        rows = ledger.filter(F.col("batch_id") == version).select("batch").collect()
-        return {r[0] for r in rows}
+    def _commit(self, version: int, written: dict[int, int], merged: list[str]) -> None:
+        """Publish a version in a single file, so that readers see all of it or nothing."""
+        rows = [(version, b, v, None) for b, v in written.items()] + [(version, None, None, m) for m in merged]
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
 
-    def version(self) -> int | None:
-        versions = self._versions()
-        return None if versions is None else versions.agg(F.max("batch_id")).first()[0]
+    def contacts(self) -> DataFrame:
+        """The contact table as of the last committed merge."""
+        return self._read("contacts", self._manifest()[1], contacts_from_state(self._no_state))
 
-    def create(self, lines: DataFrame, batch: str) -> DataFrame:
-        """Start the table from ``lines`` (raw export lines) as version 0."""
-        return self._write(contact_state(sales_facts(lines)), 0, [batch])
 
-    def merge(self, lines: DataFrame, batch: str) -> DataFrame:
-        """Upsert a named batch of raw lines by email key; returns the contacts."""
-        current = self.version()
-        if current is None:
-            return self.create(lines, batch)
-        applied = self._applied(current)
-        state = _latest_version(self._versions())
-        if batch in applied:
-            return contacts_from_state(state)
-        merged = merge_contact_state(state, contact_state(sales_facts(lines)))
-        return self._write(merged, current + 1, sorted(applied | {batch}))
+def contact_upsert_stream(
+    spark: SparkSession, landing: str, table_path: str, checkpoint: str, buckets: int = 16
+) -> None:
+    """Merge each arriving batch into the contact table at ``table_path``.
 
-    def contacts(self) -> DataFrame:
-        return contacts_from_state(_latest_version(self._versions()))
+    A batch replayed after a stop carries the same number and is merged once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ContactTable(batch.sparkSession, table_path, buckets).merge(batch, f"stream-{batch_id}")
 
-    def _write(self, state: DataFrame, version: int, batches: list[str]) -> DataFrame:
-        stage_table(state, f"{self.path}/state/batch_id={version}")
-        ledger = self.spark.createDataFrame([(b,) for b in batches], "batch string")
-        ledger.write.mode("overwrite").parquet(f"{self.path}/ledger/batch_id={version}")
-        return self.contacts()
+    run_to_completion(sales_stream(spark, landing), handle, checkpoint)

@@ -63,3 +63,33 @@ def test_migration_from_csv_inputs_matches_parquet(spark, small_dir):
     from_parquet = MigrationRun.open(spark, small_dir)
     assert sorted(from_csv.contacts_with_ids().collect()) == sorted(from_parquet.contacts_with_ids().collect())
     assert from_csv.rejects().count() == from_parquet.rejects().count()
+
+
+def test_whole_migration_from_handed_over_files(spark, small_dir):
+    import marquee.jobs as jobs
+    from marquee.plans.handover import MIGRATE_FROM_FILES_SQL
+    from marquee.sources.tables import INPUT_TABLES, read_table
+    from tests.oracle import assert_same_rows
+
+    folder = tempfile.mkdtemp(prefix="handed-over-")
+    for name in (*INPUT_TABLES, "crm_opportunities", "hand_patches"):
+        csv_export(read_table(spark, small_dir, name), os.path.join(folder, f"{name}.csv"),
+                   header=name != "extra_contacts")
+    assert_same_rows(jobs.migrate_from_files(spark, folder), MIGRATE_FROM_FILES_SQL, small_dir)
+
+
+def test_last_hand_patch_wins_and_unknown_keys_change_nothing(spark):
+    from marquee.plans.handover import patch_records
+
+    # Made-up contacts and corrections.
+    people = spark.createDataFrame([("ann@example.com", "An", "Lee"), ("bob@example.com", "Bob", None)],
+                                   "email string, first_name string, last_name string")
+    patches = spark.createDataFrame([
+        (1, "contact", "ANN@example.com ", "first_name", "Anne"),
+        (2, "contact", "ann@example.com", "first_name", "Ann"),
+        (3, "contact", "nobody@example.com", "last_name", "Gone"),
+        (4, "campaign", "bob@example.com", "last_name", "Wrong"),
+    ], "patch_id bigint, record_type string, record_key string, field string, new_value string")
+    patched = patch_records(people, patches, "contact", "email", ["first_name", "last_name"])
+    assert sorted(tuple(r) for r in patched.collect()) == [
+        ("ann@example.com", "Ann", "Lee"), ("bob@example.com", "Bob", None)]

@@ -5,9 +5,11 @@ The small ticket table is split into arrival files by line-number range.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.validate import accepted_rows, validate_sales
@@ -43,7 +45,7 @@ def test_streams_equal_batch_results(spark, small_dir):
     ingest.load_stream(spark, source, out, f"{ck}/load")
     ingest.dedupe_stream(spark, source, out, f"{ck}/dedupe")
     counts.daily_counts_stream(spark, source, out, f"{ck}/daily")
-    stream_contacts.contact_upsert_stream(spark, source, out, f"{ck}/contacts")
+    stream_contacts.contact_upsert_stream(spark, source, f"{out}/contacts", f"{ck}/contacts")
 
     expected_loaded = accepted_rows(validate_sales(sales))
     assert sorted(ingest.read_loaded(spark, out).collect()) == sorted(expected_loaded.collect())
@@ -60,4 +62,73 @@ def test_streams_equal_batch_results(spark, small_dir):
         (r.sale_day, r["count"]) for r in by_day.collect()}
 
     golden = contacts.golden_contacts(loading.sales_facts(sales))
-    assert sorted(stream_contacts.read_stream_contacts(spark, out).collect()) == sorted(golden.collect())
+    assert sorted(stream_contacts.ContactTable(spark, f"{out}/contacts").contacts().collect()) == sorted(golden.collect())
+
+
+def _lines(spark, rows):
+    """Export lines with the given (line_no, email, first_name, sale_date); other fields are NULL."""
+    given = ("line_no", "email", "first_name", "sale_date")
+    full = [tuple(dict(zip(given, row)).get(c) for c in RAW_SALES_SCHEMA.fieldNames()) for row in rows]
+    return spark.createDataFrame(full, RAW_SALES_SCHEMA)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["_write", "_commit"])
+def test_merge_stopped_at_any_write_can_be_retried(spark, scratch, monkeypatch, step):
+    # Made-up buyers.
+    first = _lines(spark, [(1, "ann@example.com", "Ann"), (2, "bob@example.com", "Bob")])
+    later = _lines(spark, [(3, "ann@example.com", "Anna"), (4, "ann@example.com", "Anna"), (5, "cy@example.com", "Cy")])
+    table = stream_contacts.ContactTable(spark, f"{scratch}/contacts", buckets=4)
+    before = sorted(table.merge(first, "first").collect())
+
+    original, calls = getattr(stream_contacts.ContactTable, step), []
+
+    def stop_after_writing_data(self, *args):
+        calls.append(args)
+        if step == "_write":
+            original(self, *args)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_contacts.ContactTable, step, stop_after_writing_data)
+        with pytest.raises(Stopped):
+            table.merge(later, "later")
+    assert calls and sorted(table.contacts().collect()) == before
+
+    expected = sorted(contacts.golden_contacts(loading.sales_facts(first.union(later))).collect())
+    assert sorted(table.merge(later, "later").collect()) == expected
+    assert sorted(table.merge(later, "later").collect()) == expected
+    assert {r.email: r.first_name for r in expected} == {
+        "ann@example.com": "Anna", "bob@example.com": "Bob", "cy@example.com": "Cy"}
+
+
+def test_merge_rewrites_only_the_buckets_of_its_emails(spark, scratch):
+    table = stream_contacts.ContactTable(spark, f"{scratch}/contacts", buckets=16)
+    table.merge(_lines(spark, [(i, f"buyer{i}@example.com", "A") for i in range(60)]), "first")
+    table.merge(_lines(spark, [(100, "buyer7@example.com", "B")]), "later")
+    assert len(glob.glob(f"{scratch}/contacts/contacts/version=1/bucket=*")) > 8
+    assert len(glob.glob(f"{scratch}/contacts/contacts/version=2/bucket=*")) == 1
+    assert table.contacts().count() == 60
+
+
+def test_empty_contact_table(spark, scratch):
+    table = stream_contacts.ContactTable(spark, f"{scratch}/contacts")
+    assert table.contacts().count() == 0
+    assert table.merge(_lines(spark, [(1, None, "Nobody")]), "no emails").count() == 0
+
+
+def test_watermark_drops_the_late_line_only(spark, scratch):
+    # The last arrival brings one line two weeks late and one within the three days allowed.  Spark
+    # judges late lines by the watermark that the batch before the previous one left.
+    for part in ([(1, None, None, "6/1/2020 10:00")], [(2, None, None, "6/20/2020 10:00")],
+                 [(5, None, None, "6/20/2020 11:00")],
+                 [(3, None, None, "6/5/2020 9:00"), (4, None, None, "6/19/2020 9:00")]):
+        _lines(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    counts.watermarked_daily_counts_stream(
+        spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint", files_per_batch=1)
+    report = counts.read_watermarked_counts(spark, f"{scratch}/out", spark.read.parquet(f"{scratch}/landing"))
+    assert sorted((r.sale_day.day, r.tickets, r.dropped) for r in report.collect()) == [
+        (1, 1, 0), (5, 0, 1), (19, 1, 0), (20, 2, 0)]
