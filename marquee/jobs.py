@@ -167,7 +167,10 @@ def crm_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stage 3 ----------------------------------------------------------------------
 def rekey_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).event_keys()
+    """The new event numbers; the lines are staged with them beside it."""
+    run = _run(spark, data_dir)
+    run.rekeyed_lines()
+    return run.event_keys()
 
 
 def repair_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,11 @@ def stratified_sample(
     s = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in strata], "_k", "_rate")
     scored = df.withColumn("_u", hash_uniform(seed, F.col(key))).join(s, _null_safe(strata, "_s_"))
     survivors = scored.filter(F.col("_u") < F.col("_rate"))
+    # Judged from all strata, so that one that lost every row is found too.
+    got = survivors.groupBy(*[F.col(c).alias(f"_g_{c}") for c in strata]).agg(F.count(F.lit(1)).alias("_got"))
     short = (
-        survivors.groupBy(*strata).agg(F.count(F.lit(1)).alias("_got"), F.first("_k").alias("_want"))
-        .filter(F.col("_got") < F.col("_want"))
+        sizes.join(got, _null_safe(strata, "_g_"), "left")
+        .filter(F.coalesce("_got", F.lit(0)) < F.col("_k"))
         .select(*[F.col(c).alias(f"_x_{c}") for c in strata])
     )
     if short.limit(1).count() > 0:

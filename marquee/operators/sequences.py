@@ -1,14 +1,12 @@
-"""Runs ("gaps and islands") in ordered rows per key, safe for very large keys.
+"""Runs ("gaps and islands") in ordered rows per key, for keys of any size.
 
 A run is a maximal stretch of a key's consecutive rows (by ``order``) whose
 ``value`` is equal, NULL equal to NULL; runs are numbered 1, 2, ... per key.
 
-Keys with at most ``hot_limit`` rows are handled by one window per key.  The
-few keys above it (at most N / hot_limit of them, so their list is a bounded
-broadcast) go through a path with no per-key task: rows get dense global
-positions from the range-partitioned numbering, each row meets its
-predecessor through an equi-join on position, and run numbers come from
-running sums over fixed-width position buckets plus a small carried table.
+No task holds a whole key: rows get dense global positions from the
+range-partitioned numbering, each row meets its predecessor through an
+equi-join on position, and run numbers come from running sums over fixed-width
+position buckets plus a small carried table.
 """
 
 from __future__ import annotations
@@ -21,14 +19,6 @@ from pyspark.sql import functions as F
 from marquee.operators.numbering import number_by_ranges, value_buckets
 
 
-def _runs_by_window(df: DataFrame, key: str, order: Sequence[str], out: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    starts = (~F.lag("_value").over(w).eqNullSafe(F.col("_value"))).cast("int")
-    return df.withColumn("_start", starts).withColumn(
-        out, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    ).drop("_start")
-
-
 def _running_sum(df: DataFrame, position: str, value: str, out: str) -> DataFrame:
     """``out`` = sum of ``value`` over all rows with position <= this row's (positions dense)."""
     bucketed, _ = value_buckets(df, position)
@@ -45,40 +35,19 @@ def _running_sum(df: DataFrame, position: str, value: str, out: str) -> DataFram
     )
 
 
-def _runs_by_position(df: DataFrame, key: str, order: Sequence[str], out: str) -> DataFrame:
-    positioned = number_by_ranges(df, [F.col(key), *[F.col(c) for c in order]], "_p")
+def number_runs(df: DataFrame, key: str, order: Sequence[str], value: Column, out: str = "run") -> DataFrame:
+    """Add ``out``: the run number of each row within its key (``order`` must be unique per key)."""
+    positioned = number_by_ranges(df.withColumn("_value", value), [F.col(key), *[F.col(c) for c in order]], "_p")
     previous = positioned.select(
         (F.col("_p") + 1).alias("_p"), F.col(key).alias("_prev_key"), F.col("_value").alias("_prev_value")
     )
-    flagged = positioned.join(previous, "_p", "left").withColumn(
-        "_start",
-        F.when(
-            F.col("_prev_key").isNull()
-            | (F.col("_prev_key") != F.col(key))
-            | ~F.col("_prev_value").eqNullSafe(F.col("_value")),
-            1,
-        ).otherwise(0),
-    ).drop("_prev_key", "_prev_value")
-    summed = _running_sum(flagged, "_p", "_start", "_c")
-    first = summed.groupBy(key).agg(F.min(F.struct("_p", "_c")).getField("_c").alias("_c0"))
+    first_of_key = F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col(key))
+    starts = first_of_key | ~F.col("_prev_value").eqNullSafe(F.col("_value"))
+    flagged = positioned.join(previous, "_p", "left").withColumn("_start", F.when(starts, 1).otherwise(0))
+    summed = _running_sum(flagged.drop("_prev_key", "_prev_value", "_value"), "_p", "_start", "_c")
+    first = summed.groupBy(key).agg(F.min("_c").alias("_c0"))
     return (
-        summed.join(F.broadcast(first), key)
+        summed.join(first, key)
         .withColumn(out, (F.col("_c") - F.col("_c0") + 1).cast("int"))
         .drop("_p", "_start", "_c", "_c0")
     )
-
-
-def number_runs(
-    df: DataFrame, key: str, order: Sequence[str], value: Column, out: str = "run", hot_limit: int = 1_000_000
-) -> DataFrame:
-    """Add ``out``: the run number of each row within its key (``order`` must be unique per key)."""
-    valued = df.withColumn("_value", value)
-    hot = valued.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_limit).select(key)
-    hot_keys = hot.collect()
-    if not hot_keys:
-        return _runs_by_window(valued, key, order, out).drop("_value")
-    # At most N / hot_limit keys: a bounded list, broadcast to split the rows.
-    hot_b = F.broadcast(df.sparkSession.createDataFrame(hot_keys, hot.schema))
-    normal = _runs_by_window(valued.join(hot_b, key, "left_anti"), key, order, out)
-    heavy = _runs_by_position(valued.join(hot_b, key, "left_semi"), key, order, out)
-    return normal.unionByName(heavy).drop("_value")

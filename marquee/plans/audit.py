@@ -63,7 +63,7 @@ def migration_audit(run: MigrationRun) -> DataFrame:
     opps_unlinked = _count(orders.unresolved_ids(run.linked_opportunities(), ["opportunity_id"]))
     lines_unlinked = _count(run.sales_opportunities().filter(F.col("order_id").isNull()))
     tickets = _count(run.tickets())
-    by_campaign = reconcile_counts(run.sales_campaigns(), run.inputs.crm_tickets, "campaign_id")
+    by_campaign = reconcile_counts(run.line_links(), run.inputs.crm_tickets, "campaign_id")
 
     zero = F.lit(0)
     parts = [

@@ -55,6 +55,13 @@ def _triple_join(facts: DataFrame, events: DataFrame) -> DataFrame:
     return facts.join(e, cond, "left")
 
 
+def rekey_lines(facts: DataFrame, events: DataFrame) -> DataFrame:
+    """Each line's event number in the new numbering, beside its legacy event ID."""
+    return _triple_join(facts.select("line_no", *EVENT_TRIPLE), events).select(
+        "line_no", F.col("new_event_id").alias("event_id"), "legacy_event_id"
+    )
+
+
 def repair_show_ids(show_list: DataFrame, events: DataFrame) -> DataFrame:
     """Each show row with the event number its date matches, or a status saying why not."""
     by_date = events.groupBy(F.col("date_attending").alias("_date")).agg(

@@ -111,7 +111,7 @@ def household_rollup(facts: DataFrame, crm_contacts: DataFrame) -> DataFrame:
     )
 
 
-def address_history(facts: DataFrame, hot_limit: int = 1_000_000) -> DataFrame:
+def address_history(facts: DataFrame) -> DataFrame:
     """Each email's addresses as dated spells, one row per change, in attendance order.
 
     Spells are runs of equal addresses (``operators.sequences.number_runs``),
@@ -121,7 +121,8 @@ def address_history(facts: DataFrame, hot_limit: int = 1_000_000) -> DataFrame:
         F.col("email_key").isNotNull() & is_present("address_line_1") & F.col("attend_date").isNotNull()
     )
     address = F.struct(*[match_key(c).alias(c) for c in ADDRESS_COLUMNS])
-    spells = number_runs(lines, "email_key", ["attend_date", "line_no"], address, "spell", hot_limit)
+    lines = lines.select("email_key", "attend_date", "line_no", *ADDRESS_COLUMNS)
+    spells = number_runs(lines, "email_key", ["attend_date", "line_no"], address, "spell")
     first = F.struct("attend_date", "line_no", *ADDRESS_COLUMNS)
     return (
         spells.groupBy(F.col("email_key").alias("email"), "spell")

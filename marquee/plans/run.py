@@ -120,6 +120,10 @@ class MigrationRun:
     def event_keys(self) -> DataFrame:
         return self.stage("event_keys", lambda: campaigns.rekey_events(self.facts()))
 
+    def rekeyed_lines(self) -> DataFrame:
+        """Every line with its new event number and the legacy one."""
+        return self.stage("rekeyed_lines", lambda: campaigns.rekey_lines(self.facts(), self.event_keys()))
+
     def show_rows(self) -> DataFrame:
         return self.stage(
             "show_rows",
@@ -193,9 +197,9 @@ class MigrationRun:
 
     # Whole pipeline ----------------------------------------------------------
     STAGES = (
-        "validated", "cleaned", "golden_contacts", "merged_contacts", "contacts_with_ids",
-        "linked_sales", "event_keys", "show_rows", "campaign_lookup", "sales_campaigns", "line_links",
-        "opportunities", "linked_opportunities", "unlinked_opportunities", "sales_opportunities",
+        "validated", "golden_contacts", "merged_contacts", "contacts_with_ids", "event_keys", "show_rows",
+        "campaign_lookup", "line_links", "opportunities", "linked_opportunities", "unlinked_opportunities",
+        "sales_opportunities",
     )
 
     def run_through(self, last: str) -> list[str]:

@@ -17,8 +17,12 @@ INPUT_TABLES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet``; projection and filters reach the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``{data_dir}/{name}.parquet``; projection and filters reach the scan.
+
+    The ticket export is read with its declared schema, never an inferred one.
+    """
+    reader = spark.read.schema(schemas.RAW_SALES_SCHEMA) if name == "ticket_sales" else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

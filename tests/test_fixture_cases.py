@@ -283,15 +283,18 @@ def test_dates(spark):
     assert got[0].s == dt.datetime(2017, 1, 2, 9, 5) and got[1].s is None and got[3].s is None
 
 
-def test_address_history_hot_path_matches_window_path(spark, small_dir):
-    from marquee.plans import reports
-    from marquee.plans.run import MigrationRun
-
-    facts = MigrationRun.open(spark, small_dir).facts()
-    by_window = reports.address_history(facts)
-    by_position = reports.address_history(facts, hot_limit=0)
-    assert sorted(by_window.collect()) == sorted(by_position.collect())
-    assert by_window.count() > 0
+def test_runs_equal_a_window_per_key(spark):
+    from pyspark.sql import Window
+
+    from marquee.operators.sequences import number_runs
+
+    rows = [(f"k{i % 3}" if i % 2 else "busy", i, None if i % 7 == 0 else f"v{i // 5 % 2}") for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, n bigint, v string")
+    w = Window.partitionBy("k").orderBy("n")
+    starts = (F.row_number().over(w) == 1) | ~F.lag("v").over(w).eqNullSafe(F.col("v"))
+    expected = df.withColumn("_s", starts.cast("int")).select("k", "n", "v", F.sum("_s").over(w).alias("run"))
+    got = number_runs(df, "k", ["n"], F.col("v")).select("k", "n", "v", "run")
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
 
 
 def test_update_on_composite_key_rewrites_a_key_column(spark):
