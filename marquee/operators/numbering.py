@@ -61,11 +61,8 @@ def number_by_ranges(
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: bounded by the partition count, safe to broadcast.
     offsets = F.broadcast(_offsets(counts, "_part"))
-    return (
-        positioned.join(offsets, "_part")
-        .withColumn(out_col, F.col("_start") + F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK)) + 1)
-        .drop("_pos", "_part", "_start")
-    )
+    number = F.col("_start") + F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK)) + 1
+    return positioned.join(offsets, "_part").select(*df.columns, number.alias(out_col))
 
 
 def number_by_buckets(
