@@ -124,11 +124,6 @@ def upsert(
     return insert_missing(updated, source, key)
 
 
-def patch_rows(df: DataFrame, where: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Hand correction: set columns to given values on rows matching ``where``."""
-    return df.withColumns({c: F.when(where, v).otherwise(F.col(c)) for c, v in assignments.items()})
-
-
 def attach_external_ids(
     df: DataFrame, crosswalk: DataFrame, on: Mapping[str, str], id_cols: Sequence[str],
     order: Sequence[Column] | None = None,
