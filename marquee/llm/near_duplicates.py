@@ -12,8 +12,13 @@ places are filled.
 Places are grouped into bands.  Texts that share a band form a bucket, and
 each bucket compares its members with its shortest text, by the exact overlap
 of the multisets.  If some are still apart after that, all meet two more centres.
-A bucket therefore costs a few comparisons for each member, whatever its size,
-and texts with the same multiset are one member from the start.
+That joins most copies at a few comparisons for each member, and texts with the
+same multiset are one member from the start.
+
+Members of buckets that still hold several groups are then matched exactly.
+Shingles get one order for all texts, rare ones first.  Two texts of the wanted
+similarity must share a shingle among the first fifth (and one more) of each,
+so only texts of different groups that do are compared.
 """
 
 from __future__ import annotations
@@ -25,13 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.textblocks import blocks, mix, running
+from marquee.llm.textblocks import Block, blocks, mix, running
 from marquee.operators.graph import connected_components
 from marquee.sources.staging import new_work_dir, stage_table
 
 SIMILARITY = 0.8
 #: 28 bands of 5 places: two texts of similarity 0.8 share no band with a probability of 0.00002.
 BANDS, BAND_PLACES = 28, 5
+#: Counters that estimate how common a shingle is; those that share one count as equally common.
+COUNTERS = 1 << 18
 
 
 def _uniform(values: np.ndarray) -> np.ndarray:
@@ -131,6 +138,107 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(alike))
 
 
+def _numbered(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every shingle, where a shingle's repeats within a text differ by their number."""
+    rows, shingles = block.shingles()
+    keys = shingles ^ mix(rows.astype(np.uint64), 3)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    number = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    return rows[order], mix(mix(shingles[order], 21) + number.astype(np.uint64), 22)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall on each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for _, block in blocks(batch.column(0)):
+            np.add.at(counts, (_numbered(block)[1] % np.uint64(COUNTERS)).astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _matches(texts: DataFrame, work_dir: str) -> DataFrame:
+    """Pairs of texts (``id``, ``group``, ``text``) of different groups that may have the wanted similarity.
+
+    Every pair that has it is among them.
+    """
+    counted = texts.select("text").mapInArrow(_count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    counted = counted.toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[np.asarray(counted.column("counter"))] = np.asarray(counted.column("n"))
+    common = texts.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, block in blocks(batch.column(2)):
+                rows, shingles = _numbered(block)
+                order = np.lexsort((shingles, common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)], rows))
+                rows, shingles = rows[order], shingles[order]
+                sizes = np.bincount(rows, minlength=block.rows)
+                place = np.arange(len(rows)) - running(sizes)[rows]
+                first = place <= (1 - SIMILARITY) * sizes[rows] + 1e-6
+                rows = rows[first]
+                yield pa.RecordBatch.from_arrays(
+                    [c.slice(start, block.rows).take(pa.array(rows)) for c in batch.columns[:2]]
+                    + [pa.array(sizes[rows]), pa.array(place[first]), pa.array(shingles[first].view(np.int64))],
+                    ["id", "group", "size", "place", "shingle"],
+                )
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    rare = texts.select("id", "group", "text").mapInArrow(
+        rarest, f"id {id_type}, group {id_type}, size bigint, place bigint, shingle bigint"
+    )
+    rare = stage_table(rare, f"{work_dir}/rare")
+    # Members of a shingle's largest group meet only those of its other groups.
+    held = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    held = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.max_by("group", "n").alias("largest"))
+    held = stage_table(held.filter("groups > 1").select("shingle", "largest"), f"{work_dir}/held")
+    rare = stage_table(rare.join(held, "shingle"), f"{work_dir}/apart")
+    others = rare.filter("group <> largest").drop("largest").withColumnsRenamed({c: f"_{c}" for c in rare.columns if c != "shingle"})
+    # No more than what follows the first shared shingle can be shared.
+    most = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))
+    enough = most * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * (F.col("size") + F.col("_size"))
+    pairs = others.join(rare, "shingle").filter("group <> _group and (group = largest or id < _id)").filter(enough)
+    return pairs.select(F.col("id").alias("centre"), F.col("_id").alias("member")).distinct()
+
+
+def _centre_pairs(live: DataFrame, members: DataFrame, turn: int, work_dir: str) -> DataFrame:
+    """Each bucket's centres with those members of other groups that have a fitting size."""
+    # Texts that share a passage are most like the shortest of them, so that is the first centre.
+    # Copies with different edits are most like their original, which shares most bands with others.
+    ranks = [F.col("size")]
+    if turn:
+        met = members.groupBy("id").agg(F.sum("n").alias("met"))
+        live = live.join(met, "id")
+        ranks = [-F.col("met"), F.xxhash64("id")]
+    drawn = [F.min(F.struct(rank.alias("rank"), "id", "size", "group")) for rank in ranks]
+    centres = (
+        live.groupBy("band")
+        .agg(F.array(*drawn).alias("centres"), F.min("group").alias("_a"), F.max("group").alias("_b"))
+        .filter("_a <> _b")
+        .select("band", F.explode(F.array_distinct("centres")).alias("centre"))
+    )
+    centres = stage_table(centres, f"{work_dir}/centres-{turn}")
+    return (
+        live.join(centres, "band")
+        .filter("group <> centre.group")
+        .filter(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
+        .select(F.col("centre.id").alias("centre"), F.col("id").alias("member"))
+        .distinct()
+    )
+
+
+def _unsettled_pairs(live: DataFrame, candidates: DataFrame, work_dir: str) -> DataFrame:
+    """Possible pairs among the members of all buckets that hold several groups."""
+    mixed = live.groupBy("band").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a <> _b")
+    mixed = stage_table(mixed.select("band"), f"{work_dir}/mixed")
+    unsettled = stage_table(live.join(mixed, "band").select("id", "group").distinct(), f"{work_dir}/unsettled")
+    texts = stage_table(candidates.join(unsettled.hint("merge"), "id"), f"{work_dir}/unsettled-texts")
+    return stage_table(_matches(texts, work_dir), f"{work_dir}/pairs")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are exact or near copies, directly or through others.
 
@@ -165,36 +273,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     candidates = stage_table(candidates, f"{work_dir}/texts")
 
-    links, groups = None, None
-    for turn in range(2):
+    named = lambda name: candidates.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
+    groups = None
+    for turn in range(3):
         live = members.withColumn("group", F.col("id"))
         if groups is not None:
             live = members.join(groups, members["id"] == groups["node"], "left").withColumn(
                 "group", F.coalesce("component", "id")
             )
-        # Texts that share a passage are most like the shortest of them, so that is the first centre.
-        # Copies with different edits are most like their original, which shares most bands with others.
-        ranks = [F.col("size")]
-        if turn:
-            met = members.groupBy("id").agg(F.sum("n").alias("met"))
-            live = live.join(met, "id")
-            ranks = [-F.col("met"), F.xxhash64("id")]
-        drawn = [F.min(F.struct(rank.alias("rank"), "id", "size", "group")) for rank in ranks]
-        centres = (
-            live.groupBy("band")
-            .agg(F.array(*drawn).alias("centres"), F.min("group").alias("_a"), F.max("group").alias("_b"))
-            .filter("_a <> _b")
-            .select("band", F.explode(F.array_distinct("centres")).alias("centre"))
-        )
-        centres = stage_table(centres, f"{work_dir}/centres-{turn}")
-        pairs = (
-            live.join(centres, "band")
-            .filter("group <> centre.group")
-            .filter(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
-            .select(F.col("centre.id").alias("centre"), F.col("id").alias("member"))
-            .distinct()
-        )
-        named = lambda name: candidates.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
+        if turn == 2:
+            pairs = _unsettled_pairs(live, candidates, work_dir)
+        else:
+            pairs = _centre_pairs(live, members, turn, work_dir)
         found = (
             pairs.join(named("member"), "member")
             .join(named("centre"), "centre")
@@ -203,7 +293,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         )
         found = stage_table(found, f"{work_dir}/links-{turn}")
         if not found.isEmpty():
-            links = found if links is None else groups.select("node", F.col("component").alias("near")).union(found)
+            links = found if groups is None else groups.select("node", F.col("component").alias("near")).union(found)
             groups = stage_table(connected_components(links), f"{work_dir}/groups-{turn}")
     result = texts.select("id").distinct().join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))
     if groups is not None:

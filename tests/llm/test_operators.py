@@ -94,6 +94,18 @@ def test_near_duplicates_in_a_large_group_with_different_edits(spark):
     assert all(got[1000 + i] == 1000 + i for i in range(50))
 
 
+def test_near_duplicates_among_texts_that_share_most_of_their_words(spark):
+    passage, texts = prose(4, 270), {}
+    for pair in range(60):  # two texts of a pair share 5 words more than texts of different pairs
+        common = prose(3000 + pair, 5)
+        for i in (2 * pair, 2 * pair + 1):
+            texts[i] = " ".join(passage + common + prose(4000 + i, 32))
+    got = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    expected = brute_groups(texts)
+    assert all(expected[i] == i - i % 2 for i in texts)
+    assert {row.doc_id: row.group_id for row in got} == expected
+
+
 def test_token_counts_match_the_tokenizer_library(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
