@@ -5,7 +5,8 @@ that is plainly not text (menus, adverts, forms, scripts and so on) leaves a
 gap of empty lines.  Text lengths are summed over a sliding window of lines.
 Where the sums leave zero a surge begins, where they fall back to zero it
 dives; stretches that hold a window of enough text are the main text, and all
-their lines are kept.
+their lines are kept.  Elements named as main text only set their lines apart
+from those around them; text outside them is judged by its lengths too.
 """
 
 from __future__ import annotations
@@ -68,31 +69,42 @@ class _Lines:
 
     def __init__(self) -> None:
         self.lines: list[str] = []
+        self.marked: list[bool] = []
         self.pieces: list[str] = []
 
-    def end(self, gap: bool = False) -> None:
-        if line := " ".join("".join(self.pieces).split()):
-            self.lines.append(line)
+    def end(self, marked: bool, gap: bool = False) -> None:
+        """End the line; ``marked`` tells whether an element that holds the main text is open."""
+        lines = [line] if (line := " ".join("".join(self.pieces).split())) else []
+        lines += [""] * (WINDOW if gap else 0)
+        self.lines += lines
+        self.marked += [marked] * len(lines)
         self.pieces.clear()
-        if gap:
-            self.lines.extend([""] * WINDOW)
+
+    def parted(self) -> list[str]:
+        """The lines, with a gap around marked ones if these hold enough text to be the main text."""
+        sizes = [len(line) for line, marked in zip(self.lines, self.marked) if marked]
+        if max((sum(sizes[i : i + WINDOW]) for i in range(len(sizes))), default=0) < LEAST_TEXT:
+            return self.lines
+        parted: list[str] = []
+        for i, line in enumerate(self.lines):
+            if i and self.marked[i] != self.marked[i - 1]:
+                parted.extend([""] * WINDOW)
+            parted.append(line)
+        return parted
 
 
 def page_lines(page: str) -> list[str]:
     """The page's lines of text, with empty lines where an element was removed.
 
-    If an element holds the main text, everything outside it counts as
-    removed, and elements removed within it leave no gap.
+    Elements removed within one that holds the main text leave no gap.
     """
-    tags = [tag for tag in _TAG.finditer(page)]
-    marked = any(not tag[1] and tag[2] and _role(tag[2].lower(), tag[3]) == "main" for tag in tags)
     found = _Lines()
     removed, main = ["", 0], ["", 0]  # name of the open element, and how often that name is open in it
     at = 0
-    for tag in tags:
+    for tag in _TAG.finditer(page):
         if tag.start() < at:
             continue
-        if not removed[1] and (main[1] or not marked):
+        if not removed[1]:
             found.pieces.append(html.unescape(page[at : tag.start()]))
         at = tag.end()
         name, closing = (tag[2] or "").lower(), bool(tag[1])
@@ -111,23 +123,24 @@ def page_lines(page: str) -> list[str]:
                     removed[1] += -1 if closing else 1
                 continue
         elif role == "aside":
-            found.end(gap=not main[1])
+            found.end(bool(main[1]), gap=not main[1])
             removed = [name, 1]
             continue
         if name == "br":
             found.pieces.append(" ")
         elif name in _BLOCK:
-            found.end()
+            found.end(bool(main[1]))
         if main[1] and name == main[0]:
             main[1] += -1 if closing else 1
             if not main[1]:
-                found.end(gap=True)
+                found.end(True)
         elif role == "main" and not main[1]:
+            found.end(False)
             main = [name, 1]
-    if not removed[1] and (main[1] or not marked):
+    if not removed[1]:
         found.pieces.append(html.unescape(page[at:]))
-    found.end()
-    return found.lines
+    found.end(bool(main[1]))
+    return found.parted()
 
 
 def main_text(page: str | None) -> str:

@@ -204,6 +204,14 @@ def test_main_text_of_odd_pages(spark):
     assert got == {1: ("", 0), 2: ("", 0), 3: ("plain text", 10), 4: ("open tag", 8), 5: ("", 0)}
 
 
+def test_main_text_keeps_dense_text_outside_marked_elements():
+    body = "The body of the article stands in an element of its own, and is long enough to be read as text."
+    assert main_text(f'<h1 class="entry-title">Title</h1><div class="text"><p>{body}</p></div>') == f"Title {body}"
+    more = body.replace("body", "second part")
+    page = f'<p>Log in</p><div class="content"><p>{body}</p></div><p>Top</p><nav>Home</nav><div class="text">{more}</div>'
+    assert main_text(page) == f"{body} {more}"
+
+
 def test_main_text_is_the_article_of_the_test_pages(spark):
     folder = os.path.join(data_root(), "sf0.01")
     pages = {row.page_id: row.html for row in spark.read.parquet(f"{folder}/pages.parquet").collect()}
