@@ -5,12 +5,14 @@ their consecutive words.  A notice may be misspelled by a bounded number of
 edits: it is split into one more seed than that, so that any occurrence holds
 a seed unchanged.  One Aho-Corasick pass finds the seeds, and bounded-error
 matching of the ``regex`` library confirms each place and reports its span.
+Edits may touch only words that don't tell licenses apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -34,6 +36,8 @@ NOTICES = {
     "mozilla public license version 2 0": "mpl-2.0",
 }
 MOST_EDITS = 3
+#: Words of notices that a few edits turn into those of other licenses, so they must stand exactly.
+EXACT = frozenset("apache mit gnu cc by nc 2 0".split())
 
 _WORD = np.zeros(256, bool)
 _WORD[0x30:0x3A] = _WORD[0x61:0x7B] = _WORD[0x80:] = True
@@ -76,12 +80,27 @@ def _seeds() -> ahocorasick.Automaton:
     return automaton
 
 
+@cache
+def _pattern(notice: str) -> regex.Pattern:
+    """The notice with edits allowed in its runs of common words only."""
+    runs = [(exact, " ".join(words)) for exact, words in groupby(notice.split(), EXACT.__contains__)]
+    parts = []
+    for i, (exact, run) in enumerate(runs):
+        if exact:
+            parts.append(rf"\b{regex.escape(run)}\b")
+        else:  # the spaces around a run belong to it
+            run = " " * (i > 0) + run + " " * (i + 1 < len(runs))
+            parts.append(f"(?:{regex.escape(run)}){{e<={MOST_EDITS}}}")
+    return regex.compile(rf"\b{''.join(parts)}\b", regex.BESTMATCH)
+
+
 @lru_cache(50_000)
 def _verify(notice: str, around: str) -> tuple[int, int, int] | None:
     """Start, end and edits of the best occurrence of ``notice`` in a short stretch of text."""
-    pattern = regex.compile(rf"\b(?:{regex.escape(notice)}){{e<={MOST_EDITS}}}\b", regex.BESTMATCH)
-    match = pattern.search(around)
-    return match and (match.start(), match.end(), sum(match.fuzzy_counts))
+    match = _pattern(notice).search(around)
+    if not match or sum(match.fuzzy_counts) > MOST_EDITS:
+        return None
+    return match.start(), match.end(), sum(match.fuzzy_counts)
 
 
 def _notices(block: LowerBlock) -> dict[int, list[dict]]:

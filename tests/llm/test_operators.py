@@ -319,3 +319,14 @@ def test_licenses_exact_and_misspelled(spark, empty):
     assert got[7].labels == "mit"
     assert all(got[i].labels == "" and got[i].score == 0 for i in (0, 1, 4, 5, 6))
     assert license_labels(empty).isEmpty()
+
+
+def test_neighbouring_licenses_are_told_apart(spark):
+    texts = {
+        "Released under the BSD license": "", "released under the GPL license": "", "Relesed under teh MIT License": "mit",
+        "licensed under CC BY 4.0": "cc-by", "licensed under CC BY-SA": "cc-by", "licenced under CC BY-NC": "cc-by,cc-by-nc",
+        "Mozilla Public License version 1.1": "", "Mozila Public Licence version 2.0": "mpl-2.0",
+        "Licensed under the Apache License, Version 1.1": "", "Licenced under the Apache License Version 2.0": "apache-2.0",
+    }
+    got = license_labels(spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")).collect()
+    assert {row.doc_id: row.labels for row in got} == texts
