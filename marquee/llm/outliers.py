@@ -35,7 +35,9 @@ CORE_SPREAD = 0.604
 MOST_DISTANCE = 45.0
 #: The statistics, and the deviation that each may have in any group, so that a group whose
 #: documents nearly agree in one of them doesn't reject the first that differs a little.
-STATISTICS = {"length": 0.5, "word_length": 0.06, "symbols": 0.04, "repeated_lines": 0.25, "repeated_words": 0.25}
+#: Each is small enough for its statistic alone to pass the limit: where other documents repeat
+#: nothing, 37% of repeated lines or 17% of repeated words do.
+STATISTICS = {"length": 0.5, "word_length": 0.06, "symbols": 0.04, "repeated_lines": 0.09, "repeated_words": 0.06}
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 

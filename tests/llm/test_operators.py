@@ -155,6 +155,21 @@ def test_symbol_ridden_text_is_an_outlier(spark):
     assert all(got[i].kept for i in range(120))
 
 
+@pytest.mark.parametrize("repeated", ["lines", "words"])
+def test_text_that_only_repeats_is_an_outlier(spark, repeated):
+    def text(i: int) -> str:
+        words = prose(i, 240)
+        if i == 999 and repeated == "words":
+            words[100:123] = words[:23]
+        lines = [" ".join(words[k : k + 6]) for k in range(0, 240, 6)]
+        return ("\nread more\n" if i == 999 and repeated == "lines" else "\n").join(lines)
+
+    rows = [(i, text(i), "en", "s") for i in [*range(120), 999]]
+    got = {row.doc_id: row for row in judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert not got[999].kept and not got[999].base_failed
+    assert all(got[i].kept for i in range(120))
+
+
 def brute_targets(sizes: dict) -> dict:
     order = sorted(sizes, key=lambda source: (source is None, source or ""))
     weights = {source: (3, 1, 2)[i % 3] for i, source in enumerate(order)}
