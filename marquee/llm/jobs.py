@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.alignment import align_vocabularies
+from marquee.llm.divergence import source_divergence
 from marquee.llm.knn import top_neighbours
 from marquee.llm.line_quality import learn_quality, score_quality
 from marquee.llm.main_text import extract_main_text
@@ -19,6 +21,7 @@ from marquee.llm.near_duplicates import near_duplicate_groups
 from marquee.llm.notices import license_labels
 from marquee.llm.outliers import judge_documents
 from marquee.llm.packing import pack_documents
+from marquee.llm.personal_data import personal_data_digest
 from marquee.llm.token_counts import count_tokens
 from marquee.sources.tables import read_table
 
@@ -70,3 +73,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices of each document."""
     return license_labels(read_table(spark, data_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and each source's most typical terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies in ``$TOKENIZER_DIR`` cover each document."""
+    return align_vocabularies(read_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return personal_data_digest(read_table(spark, data_dir, "documents"))

@@ -15,7 +15,6 @@ number among the pieces of its length.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,36 +22,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.byte_bpe import loaded
 from marquee.sources.staging import new_work_dir, stage_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-#: Splits text before tokens are merged; the pattern that byte-level vocabularies of this kind share.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker returns together.
 TOGETHER = 4096
 
 
-def read_encoding(spec: str) -> tiktoken.Encoding:
-    """The encoding of a byte-level BPE tokenizer file (JSON text), whose ids follow the order of its merges."""
-    content = json.loads(spec)
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    # In such files a byte that can't be shown stands as a character from U+0100 on.
-    byte = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-    special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
-_ENCODINGS: dict[int, tiktoken.Encoding] = {}
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, most: int) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``most`` tokens.
 
@@ -65,13 +47,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: s
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(spec.value.encode())
-        encoding = _ENCODINGS.get(key) or _ENCODINGS.setdefault(key, read_encoding(spec.value))
+        encoding = loaded(spec.value)
         task, places = TaskContext.get().partitionId(), [0] * (most + 1)
         for batch in batches:
             found: list[tuple] = []
             for row, text in enumerate(batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + last
+                ids = encoding.ids(text.as_py() or "").astype("<u4").tobytes() + last
                 length = len(ids) // 4
                 start, end = 0, (length - 1) % most + 1
                 for piece in range(-(-length // most)):

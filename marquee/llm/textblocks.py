@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 17
 SHINGLE_WORDS = 5
@@ -164,3 +165,14 @@ def blocks(
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, kind(everything[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+
+
+def text_slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Cut a batch of an id and a text column into runs of rows with about ``size`` bytes of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    row = 0
+    while row < batch.num_rows:
+        done = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row)
+        row = end
