@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,9 @@ from marquee.sources.staging import new_work_dir, stage_table
 
 SPACE = "▁"
 BLOCK_TEXT = 1 << 23
+#: Words that a worker keeps; they are forgotten together when there are more.
+MOST_KEPT = 400_000
+_WORDS = re.compile(" +[^ ]*")
 
 
 class Alignment(NamedTuple):
@@ -44,12 +49,38 @@ class Alignment(NamedTuple):
     links: np.ndarray  # two rows: ids of the first and of the second vocabulary
 
 
+class WordPieces(dict):
+    """Ids by word, a word being a text's characters from one run of spaces to the next, without the first space.
+
+    No piece holds a space after another character, so words are encoded alike
+    wherever they stand, and common ones only once.
+    """
+
+    def __init__(self, pieces: sentencepiece.SentencePieceProcessor):
+        super().__init__()
+        self.pieces = pieces
+        self.apart = not any(SPACE in pieces.id_to_piece(i).lstrip(SPACE) for i in range(pieces.get_piece_size()))
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= MOST_KEPT:
+            self.clear()
+        self[word] = ids = self.pieces.encode(word) if word else [self.pieces.piece_to_id(SPACE)]
+        return ids
+
+    def ids(self, text: str) -> list[int]:
+        if not self.apart:
+            return self.pieces.encode(text)
+        words = [word[1:] for word in _WORDS.findall(" " + text)] if "  " in text or text[0] == " " else text.split(" ")
+        return list(chain.from_iterable(map(self.__getitem__, words)))
+
+
 class Aligner:
     """A byte-level BPE vocabulary beside one of word pieces, which puts a space before each text."""
 
     def __init__(self, spec: str, model: bytes):
         self.bytes_first = byte_bpe.loaded(spec)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.words = WordPieces(self.pieces)
         self.first_tokens = [self.bytes_first.tokens.get(i, b"") for i in range(max(self.bytes_first.tokens) + 1)]
         size = self.pieces.get_piece_size()
         self.second_tokens = [self._piece_bytes(i) for i in range(size)]
@@ -71,21 +102,21 @@ class Aligner:
             return None
         spaced = " " + text
         first = self.bytes_first.ids(spaced, special=False).astype(np.int64)
-        second = self.pieces.encode(text)
+        second = self.words.ids(text)
         whole = spaced.encode()
         if b"".join(map(self.second_tokens.__getitem__, second)) != whole:
             return None
-        if b"".join(map(self.first_tokens.__getitem__, first.tolist())) != whole:
-            return None
         second = np.array(second, np.int64)
         ends = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
+        if ends[0][-1] != len(whole):  # byte-level tokens are the text's own bytes, unless the vocabulary lacks some
+            return None
         place_first, place_second = (dict(zip(side.tolist(), range(1, len(side) + 1))) for side in ends)
         common = sorted(place_first.keys() & place_second.keys())
         # Between two neighbouring ends of either kind lie bytes of one token of each: a link.
         stretches = np.sort(np.concatenate(ends), kind="stable")  # two sorted runs, which are merged
         stretches = stretches[np.append(stretches[1:] != stretches[:-1], True)]
         links = np.stack([first[np.searchsorted(ends[0], stretches)], second[np.searchsorted(ends[1], stretches)]])
-        cuts = (np.array(list(map(place.__getitem__, common))) for place in (place_first, place_second))
+        cuts = (np.fromiter(map(place.__getitem__, common), np.int64, len(common)) for place in (place_first, place_second))
         return Alignment(first, second, *cuts, links)
 
     def write_groups(self, found: Alignment) -> str:
@@ -221,7 +252,7 @@ def align_vocabularies(
         aligner = None
         for batch in batches:
             aligner = aligner or _aligner(*files.value)
-            yield from _align_blocks(_chain(batch, batches), aligner, batch.schema.field(0).type)
+            yield from _align_blocks(chain([batch], batches), aligner, batch.schema.field(0).type)
 
     columns = "block bigint, texts binary, places binary, uses binary, pairs array<bigint>, times array<bigint>"
     work_dir = new_work_dir(spark, "alignment")
@@ -240,7 +271,3 @@ def align_vocabularies(
     )
     return found.withColumnRenamed("id", id_col)
 
-
-def _chain(first: pa.RecordBatch, rest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield first
-    yield from rest

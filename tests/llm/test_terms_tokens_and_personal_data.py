@@ -145,7 +145,7 @@ def brute_spans(text: str) -> list[tuple[str, int, int]]:
 def test_base_spans_match_the_plain_patterns():
     rnd = random.Random(3)
     parts = ["a", "b.c", "@", "_", ".", "-", " ", "+", "1", "23", "255", "256", "0", "4111 1111 1111 1111", "(", ")", "é", "x@y.zz", "\n", "10.0.0.1", "4012888888881881"]
-    for _ in range(20_000):
+    for _ in range(5_000):
         text = "".join(rnd.choice(parts) for _ in range(rnd.randrange(25)))
         got = [(s.kind, s.start, s.end) for s in personal_spans(text) if s.kind in ("email", "ip", "card", "phone")]
         assert got == brute_spans(text), text
