@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, models, orders, reports
+from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, models, next_export, orders, purchases, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -424,3 +424,24 @@ def merge_duplicate_crm_contacts(spark: SparkSession, data_dir: str) -> DataFram
 def migrate_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole migration over a folder of CSV files; returns the ticket records it wrote for upload."""
     return handover.migrate(MigrationRun(spark, MigrationInputs.from_csv(spark, data_dir)))
+
+
+def migrate_next_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later half of the ticket lines as the next export, on top of the migrated earlier half."""
+    inputs, work_dir = MigrationInputs.from_parquet(spark, data_dir), new_work_dir(spark, "next-export")
+    numbered = loading.number_lines(inputs.ticket_sales)
+    cutoff = numbered.filter(F.col("pkey") <= (inputs.ticket_sales.count() + 1) // 2).agg(F.max("line_no")).first()[0]
+    migrated = F.col("line_no") <= F.lit(cutoff)
+    next_export.migrate_export(inputs, inputs.ticket_sales.filter(migrated), "first", work_dir)
+    changes = next_export.migrate_export(inputs, inputs.ticket_sales.filter(~migrated), "next", work_dir)
+    return changes.select("order_no", "action", "tickets", "added", "amount", "description")
+
+
+def address_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket line with the address its buyer had at the time of the sale."""
+    return purchases.address_at_sale(_run(spark, data_dir).facts())
+
+
+def unnumbered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket lines without an order number, split into separate purchases."""
+    return purchases.unnumbered_orders(_run(spark, data_dir).facts())

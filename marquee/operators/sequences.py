@@ -1,4 +1,4 @@
-"""Runs ("gaps and islands") in ordered rows per key, for keys of any size.
+"""Runs ("gaps and islands") and carried values in ordered rows per key, for keys of any size.
 
 A run is a maximal stretch of a key's consecutive rows (by ``order``) whose
 ``value`` is equal, NULL equal to NULL; runs are numbered 1, 2, ... per key.
@@ -51,3 +51,26 @@ def number_runs(df: DataFrame, key: str, order: Sequence[str], value: Column, ou
         .withColumn(out, (F.col("_c") - F.col("_c0") + 1).cast("int"))
         .drop("_p", "_start", "_c", "_c0")
     )
+
+
+def carry_forward(df: DataFrame, key: str, order: str, value: Column, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of each row's key up to and including the row.
+
+    ``order`` must be unique per key.  Each bucket of positions is scanned by
+    itself and starts from the last value before it, one row per bucket.
+    """
+    positioned = number_by_ranges(df.withColumn("_value", value), [F.col(key), F.col(order)], "_p")
+    bucketed, _ = value_buckets(positioned, "_p")
+    # Positions are unique, so the greatest struct is the last value, whatever its key and content.
+    marked = bucketed.withColumn("_last", F.when(F.col("_value").isNotNull(), F.struct("_p", F.col(key).alias("key"), "_value")))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.groupBy("_bucket").agg(F.max("_last").alias("_bucket_last"))
+    carried = F.broadcast(carried.select("_bucket", F.max("_bucket_last").over(earlier).alias("_carry")))
+    within = Window.partitionBy("_bucket").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
+    found = F.coalesce(F.max("_last").over(within), F.col("_carry"))
+    return (
+        marked.join(carried, "_bucket")
+        .withColumn("_found", found)
+        .withColumn(out, F.when(F.col("_found.key") == F.col(key), F.col("_found._value")))
+        .drop("_p", "_bucket", "_value", "_last", "_carry", "_found")
+    )

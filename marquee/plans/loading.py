@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import (
@@ -26,6 +26,7 @@ from marquee.sources.schemas import SALES_TEXT_COLUMNS
 __all__ = [
     "accepted_rows",
     "classify_labels",
+    "line_fingerprint",
     "clean_sales",
     "number_lines",
     "rejected_rows",
@@ -35,6 +36,7 @@ __all__ = [
     "unmapped_ticket_types",
     "validate_sales",
     "with_status",
+    "without_repeats",
     "REASONS",
 ]
 
@@ -121,6 +123,18 @@ def sales_facts(sales: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     return out
 
 
+def line_fingerprint() -> Column:
+    """A checksum of an export line's text in all columns but ``line_no``; NULL and '' differ."""
+    marked = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in SALES_TEXT_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
+def without_repeats(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``line_no``, ``fingerprint`` and ``columns`` of the first of all lines that repeat each other."""
+    first = F.min(F.struct("line_no", *columns)).alias("_first")
+    return lines.groupBy(line_fingerprint().alias("fingerprint")).agg(first).select("fingerprint", "_first.*")
+
+
 # Oracle SQL (DuckDB dialect) over the input tables registered as views.
 _DUCK_KEYS = """
     nullif(lower(rtrim(email)), '') AS email_key,
@@ -140,6 +154,14 @@ _DUCK_KEYS = """
 
 SALES_KEYS_SQL = f"SELECT *, {_DUCK_KEYS} FROM ticket_sales"
 
+DUCK_SALE_TIME = """CASE WHEN regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+     THEN try_strptime(sale_date, '%m/%d/%Y %H:%M') END"""
+
+FIRST_LINES_SQL = f"""
+SELECT *, {DUCK_SALE_TIME} AS sale_time FROM ({SALES_KEYS_SQL})
+QUALIFY row_number() OVER (PARTITION BY {", ".join(SALES_TEXT_COLUMNS)} ORDER BY line_no) = 1
+"""
+
 _DUCK_RECODE_PASS = """
     (SELECT r.new_label FROM label_rules r
       WHERE r.pass = {p} AND (

@@ -12,7 +12,7 @@ import os
 import pytest
 
 import marquee.jobs as jobs
-from marquee.plans import campaigns, contacts, crm_sync, loading, orders, reports
+from marquee.plans import campaigns, contacts, crm_sync, loading, next_export, orders, purchases, reports
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -80,6 +80,9 @@ CASES = [
     ("ticket_repair_plan", crm_sync.TICKET_REPAIR_PLAN_SQL),
     ("contact_sync_plan", crm_sync.CONTACT_SYNC_PLAN_SQL),
     ("merge_duplicate_crm_contacts", crm_sync.MERGE_DUPLICATE_CRM_CONTACTS_SQL),
+    ("migrate_next_export", next_export.MIGRATE_NEXT_EXPORT_SQL),
+    ("address_at_sale", purchases.ADDRESS_AT_SALE_SQL),
+    ("unnumbered_orders", purchases.UNNUMBERED_ORDERS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
