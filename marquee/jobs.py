@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, models, next_export, orders, purchases, reports
+from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, matching, models, next_export, orders, purchases, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -445,3 +445,10 @@ def address_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnumbered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket lines without an order number, split into separate purchases."""
     return purchases.unnumbered_orders(_run(spark, data_dir).facts())
+
+
+def contact_match_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM contacts that bought nothing under their email, with the buyers they may be."""
+    run = _run(spark, data_dir)
+    details = read_table(spark, data_dir, "crm_contact_details")
+    return run.stage("contact_matches", lambda: matching.match_contacts(run.golden_contacts(), run.inputs.crm_contacts, details))
