@@ -148,28 +148,27 @@ def unresolved_ids(df: DataFrame, id_cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def _grain_match(left_prefix: str = "") -> Column:
-    cond = None
-    for c in GRAIN:
-        eq = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def link_lines_to_opportunities(
     lines: DataFrame, opportunities: DataFrame, remap: dict[str, str] | None = None,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Each line with the order number and CRM ID of the opportunity on its full grain.
 
-    ``keep`` names further line columns to carry (the ticket record's).
+    ``keep`` names further line columns to carry (the ticket record's).  Only
+    lines with a contact and a campaign belong to an opportunity; the others
+    take no part in the join, where they would all meet on a few keys.
     """
-    o = opportunities.select(
-        *[F.col(c).alias(f"_o_{c}") for c in GRAIN], "order_id", "opportunity_id"
-    )
+    o = opportunities.select(*[F.col(c).alias(f"_o_{c}") for c in GRAIN], "order_id", "opportunity_id")
     extra = [c for c in (keep or []) if c not in ("line_no", "account_id", *GRAIN)]
-    linked = lines.select("line_no", "account_id", *GRAIN, *extra).join(o, _grain_match(), "left")
-    out = linked.select("line_no", "order_id", "opportunity_id", "account_id", *GRAIN, *extra)
+    columns = ["line_no", "order_id", "opportunity_id", "account_id", *GRAIN, *extra]
+    lines = lines.select("line_no", "account_id", *GRAIN, *extra)
+    linkable = F.col("contact_id").isNotNull() & F.col("campaign_id").isNotNull()
+    same = (F.col("contact_id") == F.col("_o_contact_id")) & (F.col("campaign_id") == F.col("_o_campaign_id"))
+    for c in GRAIN[2:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    linked = lines.filter(linkable).join(o, same, "left").select(columns)
+    nothing = {c: F.lit(None).cast(o.schema[c].dataType) for c in ("order_id", "opportunity_id")}
+    out = linked.unionByName(lines.filter(~linkable).withColumns(nothing))
     return remap_accounts(out, remap or {})
 
 

@@ -12,6 +12,8 @@ a file whose text may hold line breaks is read by one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +76,22 @@ def csv_load(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
-    if multiline:
-        # Named, not detected: detection would turn carriage returns in text into line feeds.
-        reader = reader.option("lineSep", "\n")
-    return _unescape_token(reader.csv(path))
+    if not multiline:
+        return _unescape_token(reader.csv(path))
+    # Named, not detected by Spark: its detection would turn carriage returns in text into line feeds.
+    ends = _line_ends(spark, path)
+    parts = [reader.option("lineSep", end).csv(files if len(ends) > 1 else path) for end, files in ends.items()]
+    return _unescape_token(reduce(DataFrame.unionByName, parts))
+
+
+def _line_ends(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files by their line end, as the first line of each shows; one small read a file."""
+    lines = spark.read.option("lineSep", "\n")
+    ends: dict[str, list[str]] = {}
+    for file in map(unquote, lines.text(path).inputFiles()):
+        first = lines.text(file).first()
+        ends.setdefault("\r\n" if first and first.value.endswith("\r") else "\n", []).append(file)
+    return ends or {"\n": []}
 
 
 def csv_load_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

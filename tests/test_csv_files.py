@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql.types import StringType, StructField, StructType
+import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.sources.csv_files import csv_export, csv_export_header, csv_load, csv_load_headerless
 
@@ -42,13 +43,22 @@ def test_header_labels_and_positions(spark):
     assert sorted(back.collect(), key=repr) == sorted(df.select("zip", "a").collect(), key=repr)
 
 
-def test_crlf_and_lf_files_read_alike(spark):
-    folder = tempfile.mkdtemp(prefix="csv-")
-    for name, end in (("crlf.csv", "\r\n"), ("lf.csv", "\n")):
+@pytest.mark.parametrize("quote", ['"', ""])
+def test_crlf_and_lf_files_read_alike(spark, quote):
+    schema = StructType([*SCHEMA.fields[:2], StructField("number", LongType())])
+    folder, q = tempfile.mkdtemp(prefix="csv-"), quote
+    for name, end in (("crlf file.csv", "\r\n"), ("lf.csv", "\n")):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
-            f.write(f'"a","b","zip"{end}"1","two","02134"{end}')
-    rows = csv_load(spark, folder, SCHEMA, header=True).collect()
-    assert sorted(tuple(r) for r in rows) == [("1", "two", "02134")] * 2
+            f.write(f'{q}a{q},{q}b{q},{q}number{q}{end}{q}1{q},{q}two{q},3{end}"x\r\ny","a ""b""\n",{end}{q}4{q},\\N,5')
+    expected = [("1", "two", 3), ("4", None, 5), ("x\r\ny", 'a "b"\n', None)]
+    for name in ("", "crlf file.csv", "lf.csv"):
+        rows = [tuple(row) for row in csv_load(spark, os.path.join(folder, name), schema, header=True).collect()]
+        assert sorted(rows) == sorted(expected * (1 if name else 2))
+    text_last = StructType([schema.fields[2], schema.fields[0]])
+    with open(os.path.join(folder, "last.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write(f"7,{q}end{q}\r\n8,{q}{q}\r\n")
+    rows = csv_load_headerless(spark, os.path.join(folder, "last.txt"), text_last).collect()
+    assert rows[0].a == "end" and rows[1].a in ("", None) and [row.number for row in rows] == [7, 8]
 
 
 def test_migration_from_csv_inputs_matches_parquet(spark, small_dir):
