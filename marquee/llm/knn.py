@@ -11,6 +11,7 @@ vectors is many small tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.sources.staging import new_work_dir, stage_table
 
-#: Groups, and vectors or queries in a block.
+#: Groups at least (their number grows with the square root of the table), and vectors in a block.
 PIVOTS, BLOCK = 32, 4096
 
 
@@ -44,7 +45,7 @@ def top_neighbours(
     column and ``score``; ties go to the smaller id, and a query has fewer rows
     if there are fewer other vectors.  Rows take no part if their id or vector
     is null, if a component is null or not finite, or if they have another
-    number of components than the longest vector.
+    number of components than most vectors have (at a tie, the larger number).
     """
     work_dir = new_work_dir(vectors.sparkSession, "neighbours")
     values = F.transform(F.col(vector_col).cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
@@ -55,9 +56,11 @@ def top_neighbours(
     rows = vectors.filter(usable & F.col(id_col).isNotNull() & (F.size(vector_col) > 0)).select(
         F.col(id_col).cast("bigint").alias("id"), values.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query")
     )
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 1
+    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    size, n = lengths.orderBy(F.desc("n"), F.desc("size")).first() or (1, 0)
     rows = rows.filter(F.size("vector") == size)
-    pivots = np.array([row.vector for row in rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()]).reshape(-1, size)
+    n_pivots = max(PIVOTS, math.isqrt(n) // 16)
+    pivots = np.array([row.vector for row in rows.orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect()]).reshape(-1, size)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.textblocks import LEAD, SPACE, Block, blocks, running
+from marquee.sources.staging import new_work_dir, stage_table
 
-#: Labelled documents that the model is learned from, at most, and lines of each that count.
+#: Labelled documents that the model is learned from, at most, and lines that they have together.
 TRAINING_DOCUMENTS = 4000
-TRAINING_LINES = 40
+TRAINING_LINES = 200_000
 STEPS, RATE, DECAY = 250, 0.1, 2e-5
 
 _UPPER = np.zeros(256, bool)
@@ -165,28 +166,42 @@ def held_out(id_col: Column) -> Column:
 def learn_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> LineModel:
-    """Learn line quality from the labelled documents that aren't held out.
+    """Learn line quality from whole labelled documents that aren't held out.
 
-    At most ``TRAINING_DOCUMENTS`` of them, chosen by a hash of the id, and
-    the first ``TRAINING_LINES`` lines of each take part.
+    They are a sample in the order of a hash of the id: at most
+    ``TRAINING_DOCUMENTS``, of which those take part whose lines still fit into
+    ``TRAINING_LINES``.  No text is cut.  Without such documents, the model
+    scores every text with words 0.5.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.filter(F.col("label").isin(0, 1) & ~held_out(F.col("id"))).dropDuplicates(["id"])
-    known = known.orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
+    known = known.withColumn("place", F.xxhash64("id")).orderBy("place", "id").limit(TRAINING_DOCUMENTS)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    chosen = texts.join(F.broadcast(known), "id").select("label", "text")
+    chosen = texts.join(F.broadcast(known), "id").select("place", "label", "text")
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, block in blocks(batch.column(1)):
+            for start, block in blocks(batch.column(2)):
                 rows, _, features = line_features(block)
-                place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-                rows, features = rows[place < TRAINING_LINES], features[place < TRAINING_LINES]
                 parts = np.split(features, np.searchsorted(rows, np.arange(1, block.rows)))
-                packed = pa.array([part.tobytes() for part in parts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, block.rows), packed], ["label", "lines"])
-
-    rows = chosen.mapInArrow(lines, "label int, lines binary").collect()
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *[batch.column(i).slice(start, block.rows) for i in (0, 1)],
+                        pa.array(list(map(len, parts)), pa.int64()),
+                        pa.array([part.tobytes() for part in parts], pa.binary()),
+                    ],
+                    ["place", "label", "n", "lines"],
+                )
+
+    chains = chosen.mapInArrow(lines, "place bigint, label int, n bigint, lines binary")
+    chains = stage_table(chains, f"{new_work_dir(docs.sparkSession, 'line-quality')}/chains")
+    left, fitting = TRAINING_LINES, set()
+    for row in sorted(chains.groupBy("place").agg(F.sum("n").alias("n")).collect()):
+        if row.n <= left:
+            left -= row.n
+            fitting.add((row.place,))
+    fitting = docs.sparkSession.createDataFrame(sorted(fitting), "place bigint")
+    rows = chains.join(F.broadcast(fitting), "place").select("label", "lines").collect()
     rows.sort(key=lambda row: (row.label, bytes(row.lines)))  # the same sums whatever the order of the tasks
     chains = [np.frombuffer(row.lines, np.float32).reshape(-1, FEATURES) for row in rows]
     sizes = np.array([len(chain) for chain in chains], dtype=np.int64)
@@ -197,7 +212,9 @@ def learn_quality(
 def score_quality(docs: DataFrame, model: LineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text: the id column, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5).
 
-    Null texts and texts without a word have a score of 0.
+    Null texts and texts without a word have a score of 0.  Texts of any length
+    count whole, rows that repeat an id are scored each, and an empty table gives
+    no rows.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

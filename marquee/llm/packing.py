@@ -97,7 +97,8 @@ class Plan:
 def _dominating_partner(left: np.ndarray, length: int, most: int) -> int:
     """The piece that fills up a sequence with the longest one at least as well as any other set.
 
-    0 if nothing fits beside it, -1 if no single piece dominates.
+    0 if nothing fits beside it, -1 if no single piece is proven to dominate:
+    unless it fills the sequence, no pair may be longer, and no three may fit.
     """
     room = most - length
     present = np.flatnonzero(left[: room + 1])
@@ -106,6 +107,9 @@ def _dominating_partner(left: np.ndarray, length: int, most: int) -> int:
     best = int(present[-1])
     if best == room:
         return best
+    smallest = np.repeat(present[:3], np.minimum(left[present[:3]], 3))[:3]
+    if len(smallest) == 3 and smallest.sum() <= room:
+        return -1
     largest = np.zeros(room + 1, np.int64)  # the longest piece of at most so many tokens
     largest[present] = present
     largest = np.maximum.accumulate(largest)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import html
+import itertools
 import os
 import random
 import re
@@ -14,9 +16,10 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from marquee.llm import jobs
+from marquee.llm.byte_bpe import ByteBpe
 from marquee.llm.fixity import audit_replicas, read_archive, write_archive
 from marquee.llm.knn import top_neighbours
-from marquee.llm.line_quality import keep_good, learn_quality, score_quality
+from marquee.llm.line_quality import keep_good, learn_quality, marginals, score_quality
 from marquee.llm.main_text import extract_main_text, main_text
 from marquee.llm.mixing import mix_sources
 from marquee.llm.near_duplicates import near_duplicate_groups
@@ -257,6 +260,17 @@ def test_packing_is_a_gapless_round_trip(docs, empty):
     assert pack_documents(empty).isEmpty()
 
 
+def test_packing_fixes_only_what_is_proven():
+    assert plan_packing({1948: 1, 1000: 1, 958: 1, 90: 1, 32: 3}).sequences == 2
+
+
+def test_very_long_white_space_has_the_ids_of_the_tokenizer_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    text = "a" + " " * 2_000_000 + "b <|endoftext|>"
+    assert ByteBpe(spec).ids(text).tolist() == Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_packing_plan_is_close_to_the_least(seed):
     rnd = random.Random(seed)
@@ -282,11 +296,38 @@ def test_line_quality_on_held_out_documents(spark, docs, empty):
     assert score_quality(empty, learn_quality(empty, labels)).isEmpty()
 
 
+def test_line_marginals_match_enumeration():
+    rng = np.random.default_rng(8)
+    sizes, bond = np.array([4, 0, 1, 6]), 0.7
+    evidence = rng.normal(size=sizes.sum())
+    good, agree = marginals(evidence, sizes, bond)
+    expected, together = [], 0.0
+    for own in np.split(evidence, np.cumsum(sizes)[:-1]):
+        ways = np.array(list(itertools.product([0, 1], repeat=len(own)))).reshape(2 ** len(own), len(own))
+        same = (ways[:, 1:] == ways[:, :-1]).sum(1)
+        weight = np.exp(ways @ own + bond * same)
+        expected += list(weight @ ways / weight.sum())
+        together += weight @ same / weight.sum()
+    assert np.allclose(good, expected) and np.isclose(agree, together)
+
+
+def test_bad_lines_late_in_a_text_are_learned_from(spark):
+    # Made-up documents that differ only after their sixtieth line.
+    clean = lambda seed, n: [" ".join(prose(seed * 1000 + k, 9)) + "." for k in range(n)]
+    rows = [(i, "\n".join(clean(i, 60) + (clean(500 + i, 60) if i % 2 else ["!!! BUY NOW $$$ WIN !!!"] * 60)), i % 2) for i in range(90)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = learn_quality(table.drop("quality"), table.drop("text"))
+    lines = spark.createDataFrame([(0, "!!! BUY NOW $$$ WIN !!!"), (1, "\n".join(clean(7, 5)))], "doc_id bigint, text string")
+    score = {row.doc_id: row.score for row in score_quality(lines, model).collect()}
+    assert score[0] < 0.45 and score[1] > 0.5
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(300, 8)).round(2)
     data[50:150] = data[50]  # a third of all vectors are the same
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    rows += [(401, [9.0] * 9), (460, [9.0] * 3)]  # of another length than most
     rows += [(400, None), (420, [float("nan")] * 8), (440, [None] * 8), (460, [float("inf")] * 8), (None, [0.0] * 8)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     from pyspark.sql import functions as F
@@ -307,18 +348,43 @@ def test_neighbours_match_brute_force(spark):
 def test_fixity_audit_finds_exactly_the_damage(spark, scratch):
     rows = [(i, f"http://a/{i}", None if i == 5 else f"<p>{i}</p>\r\n\r\n" + "é" * (i * 37 % 5000)) for i in range(400)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(2)
-    # Deliberately corrupted copies, made up for the test.
-    bad = {17, 18, 350}
-    rotten = spark.createDataFrame([(i, u, h.replace("<p>", "<q>") if i in bad else h) for i, u, h in rows], pages.schema).coalesce(2)
+    # Deliberately corrupted copies, made up for the test: one changed, one longer.
+    rotten = spark.createDataFrame([(i, u, {17: "<q>", 350: (h or "") + "!"}.get(i, h)) for i, u, h in rows], pages.schema).coalesce(2)
     write_archive(pages, f"{scratch}/kept")
     write_archive(rotten, f"{scratch}/replica")
     kept, replica = read_archive(spark, f"{scratch}/kept"), read_archive(spark, f"{scratch}/replica")
-    assert kept.count() == 400
+    assert kept.count() == 400 and kept.filter("not sound").isEmpty()
     found = audit_replicas(kept, replica).collect()
-    assert {(row.uri, row.status) for row in found} == {(f"http://a/{i}", "changed") for i in bad}
+    assert sorted((row.uri, row.status) for row in found) == [("http://a/17", "changed"), ("http://a/350", "changed")]
     assert audit_replicas(kept, kept).isEmpty()
-    lost = audit_replicas(kept, replica.filter("uri <> 'http://a/40'")).collect()
-    assert ("http://a/40", "missing") in {(row.uri, row.status) for row in lost}
+    lost = audit_replicas(kept, replica.filter("uri not in ('http://a/40', 'http://a/17', 'http://a/350')")).collect()
+    assert sorted((row.uri, row.status) for row in lost) == [(f"http://a/{i}", "missing") for i in (17, 350, 40)]
+
+
+def test_fixity_audit_of_damaged_files(spark, scratch):
+    records = [
+        f"WARC/1.0\r\nWARC-Record-ID: <r{i}>\r\nWARC-Target-URI: u{i}\r\nContent-Length: {n}\r\n\r\n".encode() + bytes(x % 251 for x in range(i, i + n)) + b"\r\n\r\n"
+        for i, n in ((i, 500 + i) for i in range(300))
+    ]
+    members = [gzip.compress(record) for record in records]
+    # Deliberately corrupted files, made up for the test.
+    flipped, cut = list(members), b"".join(members)
+    flipped[120] = members[120][:-6] + bytes([members[120][-6] ^ 1]) + members[120][-5:]
+    files = {
+        "kept": b"".join(members), "flipped": b"".join(flipped), "cut": cut[: -len(members[-1]) // 2],
+        "one-member": gzip.compress(b"".join(records)), "plain": b"".join(records), "empty": b"",
+    }
+    for name, content in files.items():
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/CC-MAIN-0001.warc.gz", "wb") as file:
+            file.write(content)
+    read = {name: read_archive(spark, f"{scratch}/{name}") for name in files}
+    audit = lambda name: [(row.record_id, row.status) for row in audit_replicas(read["kept"], read[name]).collect()]
+    assert read["kept"].count() == 300
+    assert audit("flipped") == [("<r120>", "unreadable")]
+    assert audit("cut") == [("<r299>", "unreadable")]
+    assert audit("one-member") == audit("plain") == []
+    assert len(audit("empty")) == 300 and read["empty"].isEmpty()
 
 
 def test_licenses_exact_and_misspelled(spark, empty):
