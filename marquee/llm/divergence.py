@@ -30,7 +30,7 @@ ADDED = 5
 UNIT = 1_000_000_000
 TOP_TERMS = 50
 #: Partial counts that a task keeps before it hands them on.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 500_000
 SHARD_ROWS, LEAST_SHARDS = 50_000, 64
 #: Shares that a shard compares at once.
 TOGETHER = 1 << 20
@@ -74,9 +74,9 @@ def count_terms(docs: DataFrame, text_col: str, lang_col: str, source_col: str)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.Table] = []
         for batch in batches:
-            for groups, texts in text_slices(batch):
+            for groups, texts in text_slices(batch, 1 << 21):
                 parts.append(count_block(groups, texts))
-                if len(parts) >= 16:
+                if len(parts) >= 8:
                     parts = [_merged(parts)]
                     if parts[0].num_rows > MOST_KEPT:
                         yield from parts.pop().to_batches()

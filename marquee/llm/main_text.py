@@ -7,6 +7,10 @@ Where the sums leave zero a surge begins, where they fall back to zero it
 dives; stretches that hold a window of enough text are the main text, and all
 their lines are kept.  Elements named as main text only set their lines apart
 from those around them; text outside them is judged by its lengths too.
+
+Names are hints.  Where an element that looks like a menu or a form spans most
+of the page and nothing outside it is long enough, the text is looked for inside
+it.  Lists of links and copyright lines are gaps whatever they are called.
 """
 
 from __future__ import annotations
@@ -24,6 +28,11 @@ WINDOW = 3
 #: Characters that a window must hold for its stretch to count as main text.
 LEAST_TEXT = 80
 
+#: Lines of links in a row that make a menu, and the share of such a line's characters within links.
+MENU_LINES, LINKED = 3, 0.7
+#: Times that an element is opened that wrongly looked like one beside the main text.
+MOST_WRAPPERS = 8
+
 #: Elements whose content is raw or never shown.
 HIDDEN = "script style noscript template svg math iframe object canvas audio video textarea title head"
 #: Elements beside the main text.
@@ -47,7 +56,11 @@ _HIDDEN, _ASIDE, _BLOCK, _MAIN = (frozenset(x.split()) for x in (HIDDEN, ASIDE,
 _ASIDE_NAMES, _MAIN_NAMES = frozenset(ASIDE_NAMES.split()), frozenset(MAIN_NAMES.split())
 _ASIDE_ENDS = tuple(name for name in ASIDE_NAMES.split() if len(name) > 3)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z""", re.S)
+# An unclosed tag ends where the next begins, so no part of a page is read again and again.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|(?=<)|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
+)
+_OWNER = re.compile(r"(?:©|\(c\)|copyright\b)", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -70,48 +83,80 @@ class _Lines:
     def __init__(self) -> None:
         self.lines: list[str] = []
         self.marked: list[bool] = []
+        self.linked: list[bool] = []
         self.pieces: list[str] = []
+        self.in_links = 0
+        #: Characters in each removed element outside links, its start and its end.
+        self.removed: list[tuple[int, int, int]] = []
+
+    def add(self, text: str, in_link: bool) -> None:
+        self.pieces.append(text)
+        self.in_links += in_link * len(text.strip())
 
     def end(self, marked: bool, gap: bool = False) -> None:
         """End the line; ``marked`` tells whether an element that holds the main text is open."""
         lines = [line] if (line := " ".join("".join(self.pieces).split())) else []
-        lines += [""] * (WINDOW if gap else 0)
+        self.linked += [self.in_links >= LINKED * len(line)] * len(lines)
+        if gap:
+            lines += [""] * WINDOW
+            self.linked += [False] * WINDOW
         self.lines += lines
         self.marked += [marked] * len(lines)
         self.pieces.clear()
+        self.in_links = 0
 
     def parted(self) -> list[str]:
-        """The lines, with a gap around marked ones if these hold enough text to be the main text."""
+        """The lines, with gaps for menus and copyright lines, and around marked lines.
+
+        Marks count only if their lines hold enough text to be the main text.
+        """
         sizes = [len(line) for line, marked in zip(self.lines, self.marked) if marked]
-        if max((sum(sizes[i : i + WINDOW]) for i in range(len(sizes))), default=0) < LEAST_TEXT:
-            return self.lines
+        trusted = max((sum(sizes[i : i + WINDOW]) for i in range(len(sizes))), default=0) >= LEAST_TEXT
         parted: list[str] = []
-        for i, line in enumerate(self.lines):
-            if i and self.marked[i] != self.marked[i - 1]:
+        i = 0
+        while i < len(self.lines):
+            marked = trusted and self.marked[i]
+            if trusted and i and self.marked[i] != self.marked[i - 1]:
+                parted.extend([""] * WINDOW)
+            menu = i
+            while not marked and menu < len(self.lines) and self.linked[menu] and not (trusted and self.marked[menu]):
+                menu += 1
+            if menu - i >= MENU_LINES:
                 parted.extend([""] * WINDOW)
-            parted.append(line)
+                i = menu
+                continue
+            # A run of links that is too short for a menu is kept whole.
+            for line in self.lines[i : max(menu, i + 1)]:
+                parted.extend([""] * WINDOW if not marked and len(line) < 2 * LEAST_TEXT and _OWNER.match(line) else [line])
+            i = max(menu, i + 1)
         return parted
 
 
-def page_lines(page: str) -> list[str]:
-    """The page's lines of text, with empty lines where an element was removed.
+def _read(page: str, wrappers: set[int]) -> _Lines:
+    """Collect the page's lines; elements that start at ``wrappers`` are never beside the main text.
 
     Elements removed within one that holds the main text leave no gap.
     """
     found = _Lines()
-    removed, main = ["", 0], ["", 0]  # name of the open element, and how often that name is open in it
-    at = 0
+    removed, main = ["", 0, 0, 0], ["", 0]  # name of the open element, and how often that name is open in it
+    at, link, endless = 0, False, set()
     for tag in _TAG.finditer(page):
         if tag.start() < at:
             continue
-        if not removed[1]:
-            found.pieces.append(html.unescape(page[at : tag.start()]))
+        if removed[1]:
+            removed[3] += 0 if link else len(page[at : tag.start()].strip())
+        else:
+            found.add(html.unescape(page[at : tag.start()]), link)
         at = tag.end()
         name, closing = (tag[2] or "").lower(), bool(tag[1])
         if not name:
             continue
+        if name == "a":
+            link = not closing
         if name in _HIDDEN and not closing:
-            stop = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            stop = None if name in endless else re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            if not stop:
+                endless.add(name)
             at = stop.end() if stop else at if name in ("head", "title") else len(page)
             continue
         role = "" if closing else _role(name, tag[3])
@@ -121,10 +166,12 @@ def page_lines(page: str) -> list[str]:
             else:
                 if name == removed[0]:
                     removed[1] += -1 if closing else 1
+                    if not removed[1]:
+                        found.removed.append((removed[3], removed[2], at))
                 continue
-        elif role == "aside":
+        elif role == "aside" and tag.start() not in wrappers:
             found.end(bool(main[1]), gap=not main[1])
-            removed = [name, 1]
+            removed = [name, 1, tag.start(), 0]
             continue
         if name == "br":
             found.pieces.append(" ")
@@ -137,28 +184,41 @@ def page_lines(page: str) -> list[str]:
         elif role == "main" and not main[1]:
             found.end(False)
             main = [name, 1]
-    if not removed[1]:
-        found.pieces.append(html.unescape(page[at:]))
+    if removed[1]:
+        found.removed.append((removed[3] + len(page[at:].strip()), removed[2], len(page)))
+    else:
+        found.add(html.unescape(page[at:]), link)
     found.end(bool(main[1]))
-    return found.parted()
+    return found
 
 
-def main_text(page: str | None) -> str:
-    """The text between surges and dives of the page's line lengths; empty if the page has none."""
-    lines = page_lines(page or "")
+def _stretches(lines: list[str]) -> list[tuple[int, list[str]]]:
+    """The lines between each surge and dive, with the most text that a window in them holds."""
     lengths = [0] * (WINDOW - 1) + [len(line) for line in lines] + [0] * WINDOW
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lines) + WINDOW)]
-    kept: list[tuple[int, list[str]]] = []
+    found: list[tuple[int, list[str]]] = []
     surge = None
     for i, total in enumerate(sums):
         if total and surge is None:
             surge = i
         elif not total and surge is not None:
-            stretch = [line for line in lines[max(0, surge - WINDOW + 1) : i] if line]
-            kept.append((max(sums[surge:i]), stretch))
+            found.append((max(sums[surge:i]), [line for line in lines[max(0, surge - WINDOW + 1) : i] if line]))
             surge = None
-    most = max((size for size, _ in kept), default=0)
-    return " ".join(line for size, stretch in kept if size >= min(LEAST_TEXT, most) for line in stretch)
+    return found
+
+
+def main_text(page: str | None) -> str:
+    """The text between surges and dives of the page's line lengths; empty if the page has none."""
+    page, wrappers = page or "", set()
+    for _ in range(MOST_WRAPPERS):
+        found = _read(page, wrappers)
+        stretches = _stretches(found.parted())
+        most = max((size for size, _ in stretches), default=0)
+        text, start, end = max(found.removed, default=(0, 0, 0))
+        if most >= LEAST_TEXT or text < LEAST_TEXT or 2 * (end - start) < len(page):
+            break
+        wrappers.add(start)
+    return " ".join(line for size, stretch in stretches if size >= min(LEAST_TEXT, most) for line in stretch)
 
 
 def extract_main_text(
@@ -168,7 +228,8 @@ def extract_main_text(
 
     Blocks are joined by single spaces in page order, character references are
     decoded and white space within a block becomes one space.  Null, empty and
-    textless pages have an empty text.
+    textless pages have an empty text.  Pages of any length count whole, rows that
+    repeat an id are read each, and an empty table gives no rows.
     """
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

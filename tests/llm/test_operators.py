@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -230,6 +231,36 @@ def test_main_text_keeps_dense_text_outside_marked_elements():
     assert main_text(page) == f"{body} {more}"
 
 
+BODY = "<p>The first paragraph of the article, which is long enough to be read as text by itself.</p><p>And a second one.</p>"
+BODY_TEXT = "The first paragraph of the article, which is long enough to be read as text by itself. And a second one."
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="layout right-sidebar"><nav>Home</nav><div>{BODY}</div><div class="sidebar">Other</div></div></body>',
+    f'<body><form action="/"><input type="hidden" name="state"><div>{BODY}</div><footer>End</footer></form></body>',
+    f'<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/a">About us</a></li></ul><div>{BODY}</div>',
+    f'<div>{BODY}</div><p>© 2020 Some Company. All rights reserved.</p>',
+    f'<div class="page-header"><div class="comments-open"><div>{BODY}</div></div></div>',
+])
+def test_main_text_of_common_layouts(page):
+    assert main_text(page) == BODY_TEXT
+
+
+@pytest.mark.parametrize("part", ["<a ", "<", "<title>", "<div class='x", '<p "', "<!-", "</", "<nav>", "<a>x</a><li>", "&amp"])
+def test_malformed_pages_take_linear_time(part):
+    start = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_main_text_of_odd_tables(spark):
+    schema = "page_id bigint, url string, html string, id int, text string, n_chars int"
+    assert extract_main_text(spark.createDataFrame([], schema)).isEmpty()
+    rows = [(1, "u", BODY * 3000, 1, "x", 2), (1, "u", BODY, 1, "x", 2), (1, "u", BODY, 1, "x", 2)]
+    got = [row.text for row in extract_main_text(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(got, key=len) == [BODY_TEXT, BODY_TEXT, " ".join([BODY_TEXT] * 3000)]
+
+
 def test_main_text_is_the_article_of_the_test_pages(spark):
     folder = os.path.join(data_root(), "sf0.01")
     pages = {row.page_id: row.html for row in spark.read.parquet(f"{folder}/pages.parquet").collect()}
