@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in order.  Each takes the session, the documents
 that the stage before it kept, and the folder of the input tables.  All but
-the last return documents with their columns unchanged.  ``run`` applies them
+the last return documents with their columns unchanged; null and empty texts,
+repeated rows, further columns and empty tables are all right.  ``run`` applies them
 one after another and writes what each returns, so that a lost executor costs
 no more than its own stage.
 """
@@ -26,23 +27,38 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return keep_good(docs, learn_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
+def _with_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, staged with a key of their own for each row, and the key's name.
+
+    Decisions are applied by it, so rows without an id and rows that repeat one
+    are judged like all others.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    return stage_table(docs.withColumn(key, F.monotonically_increasing_id()), f"{new_work_dir(spark, 'corpus')}/keyed"), key
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a limit or are outliers in their language and source."""
-    rejected = judge_documents(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed, key = _with_keys(spark, docs)
+    rejected = judge_documents(keyed, id_col=key).filter(~F.col("kept")).select(key)
+    return keyed.join(rejected, key, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    copies = near_duplicate_groups(docs).filter("doc_id <> group_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of exact and near copies."""
+    keyed, key = _with_keys(spark, docs)
+    copies = near_duplicate_groups(keyed, id_col=key).filter(F.col(key) != F.col("group_id")).select(key)
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of the sources wants it; documents without an id are left out."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
+    """Take each document as often as the mix of the sources wants it."""
+    keyed, key = _with_keys(spark, docs)
+    copies = mix_sources(keyed, id_col=key).filter("copies > 0")
+    copies = copies.select(key, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    return keyed.join(copies.select(key), key).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
