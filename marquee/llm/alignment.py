@@ -1,8 +1,9 @@
 """Which tokens of two vocabularies cover the same text.
 
 Both tokenizations of a text are laid over its bytes.  Where tokens of both
-end together, the text is cut into groups: dictionaries from end to place are
-intersected, and the sorted common ends slice both lists of ids.  Within each
+end together, the text is cut into groups: the ends of one are looked up in a
+dictionary from end to place of the other, and the sorted common ends slice both
+lists of ids.  Within each
 group, tokens that share bytes are linked.
 
 How often the corpus links two ids shows which translation of a token is usual.
@@ -18,7 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -61,10 +62,11 @@ class WordPieces(dict):
         self.pieces = pieces
         self.apart = not any(SPACE in pieces.id_to_piece(i).lstrip(SPACE) for i in range(pieces.get_piece_size()))
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= MOST_KEPT:
             self.clear()
-        self[word] = ids = self.pieces.encode(word) if word else [self.pieces.piece_to_id(SPACE)]
+        # Tuples of numbers, unlike lists, cost the garbage collector nothing.
+        self[word] = ids = tuple(self.pieces.encode(word)) if word else (self.pieces.piece_to_id(SPACE),)
         return ids
 
     def ids(self, text: str) -> list[int]:
@@ -110,14 +112,15 @@ class Aligner:
         ends = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
         if ends[0][-1] != len(whole):  # byte-level tokens are the text's own bytes, unless the vocabulary lacks some
             return None
-        place_first, place_second = (dict(zip(side.tolist(), range(1, len(side) + 1))) for side in ends)
-        common = sorted(place_first.keys() & place_second.keys())
+        place = dict(zip(ends[0].tolist(), range(1, len(first) + 1)))
+        # Ends of the second list are looked up in order, so the common ones are sorted.
+        first_cuts = np.fromiter(map(place.get, ends[1].tolist(), repeat(0)), np.int64, len(second))
+        common = first_cuts > 0
         # Between two neighbouring ends of either kind lie bytes of one token of each: a link.
         stretches = np.sort(np.concatenate(ends), kind="stable")  # two sorted runs, which are merged
         stretches = stretches[np.append(stretches[1:] != stretches[:-1], True)]
         links = np.stack([first[np.searchsorted(ends[0], stretches)], second[np.searchsorted(ends[1], stretches)]])
-        cuts = (np.fromiter(map(place.__getitem__, common), np.int64, len(common)) for place in (place_first, place_second))
-        return Alignment(first, second, *cuts, links)
+        return Alignment(first, second, first_cuts[common], np.flatnonzero(common) + 1, links)
 
     def write_groups(self, found: Alignment) -> str:
         """The groups as text: ids of both sides joined by commas, sides by ``|``, groups by ``;``."""
@@ -145,8 +148,9 @@ def _align_blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner, id_type:
 
     def block(ids: list[pa.Array], rows: list[tuple], links: list[np.ndarray]) -> pa.RecordBatch:
         nonlocal number
-        codes = np.concatenate(links)
-        pairs, at, times = np.unique(codes, return_inverse=True, return_counts=True)
+        codes = pa.array(np.concatenate(links)).dictionary_encode()
+        pairs, at = codes.dictionary.to_numpy(), codes.indices.to_numpy()
+        times = np.bincount(at, minlength=len(pairs))
         # The commonest link comes first, so that most places are small numbers.
         by_times = np.argsort(-times, kind="stable")
         place = np.empty(len(pairs), np.int64)
