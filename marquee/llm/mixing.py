@@ -63,6 +63,7 @@ def mix_sources(
     text_col: str = "text",
     preference_col: str | None = None,
     seed: int = 1,
+    draw_by: str | None = None,
 ) -> DataFrame:
     """How many copies of each document a mix of the sources takes.
 
@@ -70,7 +71,8 @@ def mix_sources(
     0 for null), ``source_size``, ``target`` (its source's), ``copies`` and
     ``taken`` (copies times size).  ``preference_col`` names a positive number
     by which a document is preferred within its source; null counts as 1.
-    A null source is a source of its own.  Documents without words take part
+    ``draw_by`` names the column whose values decide the random draw, by default
+    the id; equal values give equal draws.  A null source is a source of its own.  Documents without words take part
     with a size of 0.
     """
     work_dir = new_work_dir(docs.sparkSession, "mix")
@@ -80,6 +82,7 @@ def mix_sources(
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         prefer.alias("prefer"),
+        *([] if draw_by is None else [F.col(draw_by).alias("draw_by")]),
     )
     sized = stage_table(sized, f"{work_dir}/sized")
     sums = sized.groupBy("source").agg(
@@ -95,7 +98,7 @@ def mix_sources(
     expected = F.coalesce(F.col("target") * F.col("prefer") / F.nullif("preferred", F.lit(0.0)), F.lit(0.0))
     expected = F.least(expected, F.lit(float(most_copies)))
     chance = F.least(F.greatest(F.col("expected") - F.floor("expected"), F.lit(1e-6)), F.lit(1 - 1e-6))
-    number = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    number = (F.pmod(F.xxhash64(F.lit(seed), "id" if draw_by is None else "draw_by"), F.lit(1 << 40)) + 0.5) / (1 << 40)
     odds = number / (1 - number) / (F.col("chance") / (1 - F.col("chance")))
     mixed = (
         sized.join(targets, sized["source"].eqNullSafe(targets["_source"]))
