@@ -56,7 +56,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of the sources wants it."""
     keyed, key = _with_keys(spark, docs)
-    copies = mix_sources(keyed, id_col=key).filter("copies > 0")
+    # Drawn by what a row holds and not by its key, so that a rerun takes the same documents.
+    drawn = keyed.withColumn(f"{key}draw", F.xxhash64("doc_id", "text"))
+    copies = mix_sources(drawn, id_col=key, draw_by=f"{key}draw").filter("copies > 0")
     copies = copies.select(key, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
     return keyed.join(copies.select(key), key).select(docs.columns)
 
