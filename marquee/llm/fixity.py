@@ -60,7 +60,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
             for head, text in zip(batch.column(0), batch.column(1)):
                 record = b"".join([head.as_py().encode(), RECORD_END, text.as_py().encode(), RECORD_END])
                 members = (record[i : i + MEMBER_BYTES] for i in range(0, len(record), MEMBER_BYTES))
-                packed = b"".join(gzip.compress(member, 6, mtime=0) for member in members)
+                packed = b"".join(gzip.compress(member, 1, mtime=0) for member in members)
                 yield pa.RecordBatch.from_arrays([pa.array([packed[:-1]], pa.binary())], ["packed"])
 
     records = pages.select(F.concat_ws("\r\n", *lines).alias("head"), body.alias("body")).mapInArrow(compressed, "packed binary")
