@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, matching, models, next_export, orders, purchases, reports
+from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, matching, models, next_export, orders, overlap, purchases, repairs, reports
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -452,3 +452,20 @@ def contact_match_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     details = read_table(spark, data_dir, "crm_contact_details")
     return run.stage("contact_matches", lambda: matching.match_contacts(run.golden_contacts(), run.inputs.crm_contacts, details))
+
+
+def repair_ambiguous_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated shows with their events, told apart by title where a date has several."""
+    run = _run(spark, data_dir)
+    return repairs.repair_ambiguous_shows(run.inputs.show_list, run.event_keys())
+
+
+def repair_unseen_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket labels that no rule names, with the known label each most resembles."""
+    return repairs.repair_unseen_labels(read_table(spark, data_dir, "ticket_sales"), read_table(spark, data_dir, "label_rules"))
+
+
+def population_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated buyers in common of any two shows or years; the summaries are stored first."""
+    run = _run(spark, data_dir)
+    return overlap.population_overlap(run.stage("buyer_summaries", lambda: overlap.summarise_buyers(run.facts())))
