@@ -4,8 +4,9 @@ Each stage is computed at most once per run, written under the run's work
 folder with a commit marker and read back, so later stages start from staged
 files rather than re-deriving them.  A run opened with ``resume=True`` on the
 same work folder reuses every committed stage and recomputes only the rest,
-which is how a stopped migration continues; a rerun without ``resume``
-overwrites only its own stage folders.
+which is how a stopped migration continues.  Runs with a named work folder
+record their inputs and configuration, and the folder is refused to a run over
+others; a rerun without ``resume`` overwrites only its own stage folders.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.config import MigrationConfig
 from marquee.plans import campaigns, contacts, loading, orders
-from marquee.sources.staging import commit_stage, new_work_dir, read_staged
+from marquee.sources.staging import commit_stage, new_work_dir, read_staged, table_fingerprint
 from marquee.sources.tables import MigrationInputs
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,8 @@ class MigrationRun:
         self.inputs = inputs
         self.work_dir = (work_dir or new_work_dir(spark, "migration")).rstrip("/")
         self.resume = resume
+        self._named = work_dir is not None
+        self._recorded: MigrationInputs | None = None
         self.config = config or MigrationConfig()
         self._stages: dict[str, DataFrame] = {}
         self._facts: dict[bool, DataFrame] = {}
@@ -51,9 +55,27 @@ class MigrationRun:
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def _record_inputs(self) -> None:
+        """Record what the run works on; stop if finished stages were made from something else."""
+        self._recorded = self.inputs
+        tables = {name: getattr(self.inputs, name) for name in self.inputs.__dataclass_fields__}
+        marks = [table_fingerprint(df).withColumn("name", F.lit(name)) for name, df in tables.items() if df is not None]
+        found = {row.name: row.fingerprint for row in reduce(DataFrame.unionByName, marks).collect()}
+        found["configuration"] = repr(self.config)
+        before = read_staged(self.spark, self.path("inputs"))
+        before = {} if before is None else {row.name: row.fingerprint for row in before.collect()}
+        changed = sorted(name for name in found if before.get(name, found[name]) != found[name])
+        if changed:
+            raise ValueError(f"{self.work_dir} holds stages made from other inputs: {', '.join(changed)}; use another folder")
+        if found.keys() - before.keys():
+            rows = self.spark.createDataFrame(sorted((before | found).items()), "name string, fingerprint string")
+            commit_stage(rows, self.path("inputs"))
+
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by=None) -> DataFrame:
         """The staged output of ``name``, computed and committed on first use."""
         if name not in self._stages:
+            if self._named and self._recorded is not self.inputs:
+                self._record_inputs()
             df = read_staged(self.spark, self.path(name)) if self.resume else None
             if df is None:
                 started = time.monotonic()

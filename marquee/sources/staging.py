@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -73,3 +74,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """One row with ``fingerprint``, which changes with the files behind a table.
+
+    Files are told apart by path, size and time of change, so no column is
+    read.  A table that isn't read from files is fingerprinted by its rows.
+    """
+    file = [f"_metadata.{field}" for field in ("file_path", "file_size", "file_modification_time")]
+    try:
+        marks = df.select(F.xxhash64(*file).alias("mark")).distinct()
+    except AnalysisException:
+        marks = df.select(F.xxhash64(*df.columns).alias("mark"))
+    total = F.sum(F.col("mark").cast("decimal(20,0)"))
+    return marks.agg(F.concat_ws(":", F.count(F.lit(1)), total).alias("fingerprint"))
