@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import campaigns, contacts, crm_sync, estimates, handover, loading, matching, models, next_export, orders, overlap, purchases, repairs, reports
+from marquee.operators.join_keys import find_join_keys as _find_join_keys
 from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export, csv_load, csv_load_headerless
 from marquee.sources.schemas import (
@@ -19,7 +20,7 @@ from marquee.sources.schemas import (
     RAW_SALES_SCHEMA,
 )
 from marquee.sources.staging import new_work_dir
-from marquee.sources.tables import MigrationInputs, read_table
+from marquee.sources.tables import INPUT_TABLES, MigrationInputs, read_table
 from marquee.streaming.contacts import ContactTable
 from pyspark.sql.types import (
     DecimalType,
@@ -469,3 +470,12 @@ def population_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers in common of any two shows or years; the summaries are stored first."""
     run = _run(spark, data_dir)
     return overlap.population_overlap(run.stage("buyer_summaries", lambda: overlap.summarise_buyers(run.facts())))
+
+
+#: All tables that the ticketing system, people and the CRM hand over.
+JOINABLE_TABLES = (*INPUT_TABLES, "crm_opportunities", "crm_contact_details", "hand_patches")
+
+
+def find_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns by which the migration's tables can be joined."""
+    return _find_join_keys({name: read_table(spark, data_dir, name) for name in JOINABLE_TABLES})
