@@ -4,9 +4,8 @@ A run is a maximal stretch of a key's consecutive rows (by ``order``) whose
 ``value`` is equal, NULL equal to NULL; runs are numbered 1, 2, ... per key.
 
 No task holds a whole key: rows get dense global positions from the
-range-partitioned numbering, each row meets its predecessor through an
-equi-join on position, and run numbers come from running sums over fixed-width
-position buckets plus a small carried table.
+range-partitioned numbering and are scanned once in fixed-width buckets of
+positions.  What a bucket takes over from those before it is a small table.
 """
 
 from __future__ import annotations
@@ -17,39 +16,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.numbering import number_by_ranges, value_buckets
+from marquee.sources.staging import new_work_dir, stage_table
 
 
-def _running_sum(df: DataFrame, position: str, value: str, out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over all rows with position <= this row's (positions dense)."""
-    bucketed, _ = value_buckets(df, position)
-    totals = bucketed.groupBy("_bucket").agg(F.sum(value).alias("_bsum"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.broadcast(
-        totals.select("_bucket", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_carry"))
-    )
-    within = Window.partitionBy("_bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bucketed.join(carried, "_bucket")
-        .withColumn(out, F.col("_carry") + F.sum(value).over(within))
-        .drop("_bucket", "_carry")
-    )
-
-
-def number_runs(df: DataFrame, key: str, order: Sequence[str], value: Column, out: str = "run") -> DataFrame:
+def number_runs(
+    df: DataFrame, key: str, order: Sequence[str], value: Column, out: str = "run", rows_per_bucket: int = 500_000
+) -> DataFrame:
     """Add ``out``: the run number of each row within its key (``order`` must be unique per key)."""
     positioned = number_by_ranges(df.withColumn("_value", value), [F.col(key), *[F.col(c) for c in order]], "_p")
-    previous = positioned.select(
-        (F.col("_p") + 1).alias("_p"), F.col(key).alias("_prev_key"), F.col("_value").alias("_prev_value")
+    bucketed, _ = value_buckets(positioned, "_p", rows_per_bucket)
+    within = Window.partitionBy("_bucket").orderBy("_p")
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    # The row before a bucket is the last one of the bucket before it.
+    last = F.max_by(F.struct(F.col(key).alias("key"), F.col("_value").alias("value")), "_p").alias("_end")
+    ends = bucketed.groupBy((F.col("_bucket") + 1).alias("_bucket")).agg(last)
+    before = F.coalesce(F.lag(F.struct(F.col(key).alias("key"), F.col("_value").alias("value"))).over(within), F.col("_end"))
+    flagged = bucketed.join(F.broadcast(ends), "_bucket", "left").withColumn("_before", before)
+    new_key = F.col("_before").isNull() | ~F.col("_before.key").eqNullSafe(F.col(key))
+    starts = new_key | ~F.col("_before.value").eqNullSafe(F.col("_value"))
+    counted = (
+        flagged.withColumns({"_new_key": new_key, "_start": starts.cast("int")})
+        .withColumn("_runs", F.sum("_start").over(so_far))
+        .withColumn("_first", F.max(F.when(F.col("_new_key"), F.col("_runs"))).over(so_far))
+        .select(*df.columns, "_bucket", "_runs", "_first")
     )
-    first_of_key = F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col(key))
-    starts = first_of_key | ~F.col("_prev_value").eqNullSafe(F.col("_value"))
-    flagged = positioned.join(previous, "_p", "left").withColumn("_start", F.when(starts, 1).otherwise(0))
-    summed = _running_sum(flagged.drop("_prev_key", "_prev_value", "_value"), "_p", "_start", "_c")
-    first = summed.groupBy(key).agg(F.min("_c").alias("_c0"))
+    counted = stage_table(counted, f"{new_work_dir(df.sparkSession, 'runs')}/counted")
+    # Keys that began in an earlier bucket go on from there: one row per bucket.
+    totals = counted.groupBy("_bucket").agg(F.max("_runs").alias("_all"), F.max("_first").alias("_last_first"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_skipped", F.coalesce(F.sum("_all").over(earlier), F.lit(0)))
+    carried = totals.select("_bucket", "_skipped", F.max(F.col("_skipped") + F.col("_last_first")).over(earlier).alias("_carried"))
+    first = F.coalesce(F.col("_first"), F.col("_carried") - F.col("_skipped"))
     return (
-        summed.join(first, key)
-        .withColumn(out, (F.col("_c") - F.col("_c0") + 1).cast("int"))
-        .drop("_p", "_start", "_c", "_c0")
+        counted.join(F.broadcast(carried), "_bucket")
+        .withColumn(out, (F.col("_runs") - first + 1).cast("int"))
+        .select(*df.columns, out)
     )
 
 

@@ -326,3 +326,12 @@ def test_unknown_match_kind_fails_and_empty_prefix_matches_all(spark):
     assert {r.label for r in recode_cascade(labels, "label", rules("prefix"), (1,)).collect()} == {"Any"}
     with pytest.raises(ValueError, match="unknown match_kind"):
         recode_cascade(labels, "label", rules("suffix"), (1,))
+
+
+def test_runs_go_on_across_buckets(spark):
+    from marquee.operators.sequences import number_runs
+
+    rows = [("a", i, "x" if i < 25 else f"y{i // 10}") for i in range(60)] + [("b", i, "y5") for i in range(5)]
+    got = number_runs(spark.createDataFrame(rows, "k string, n bigint, v string"), "k", ["n"], F.col("v"), rows_per_bucket=7)
+    runs = {(r.k, r.n): r.run for r in got.collect()}
+    assert runs == {(k, i): 1 if k == "b" or i < 25 else i // 10 for k, i, _ in rows}

@@ -98,3 +98,10 @@ def test_contact_state_merges_like_a_full_recomputation(spark, rows, cut):
     right = contacts.contact_state(facts.filter(F.col("line_no") > cut))
     merged = contacts.contacts_from_state(contacts.merge_contact_state(left, right))
     assert sorted(whole.collect()) == sorted(merged.collect())
+
+
+def test_numbering_stages_compact_files(spark):
+    rows = spark.range(1000).select((F.lit(999) - F.col("id")).alias("v"))
+    numbered = number_by_ranges(rows, [F.col("v")], "n", partitions=4)
+    assert numbered.inputFiles() and all(file.endswith(".parquet") for file in numbered.inputFiles())
+    assert numbered.filter("n <> v + 1").isEmpty()
