@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.recode import classes_of, recode_cascade
+from marquee.sources.staging import new_work_dir, stage_table
 
 
 def label_training_set(sales: DataFrame, rules: DataFrame) -> DataFrame:
@@ -114,6 +115,8 @@ def repeat_buyer_propensity(facts: DataFrame, cutoff: dt.date = dt.date(2018, 1,
     feats = buyer_features(facts, cutoff).select(
         "email", "label", *[_signed_log(F.col(f)).alias(f) for f in FEATURES]
     )
+    # Scaling, training and scoring each read the features.
+    feats = stage_table(feats, f"{new_work_dir(facts.sparkSession, 'propensity')}/features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),

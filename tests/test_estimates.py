@@ -126,3 +126,8 @@ def test_repeat_buyer_auc(spark, medium):
     auc = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p))
               for p in pos) / (len(pos) * len(neg))
     assert auc >= 0.6
+
+
+def test_propensity_reads_the_sales_once(spark, medium):
+    scores = jobs.repeat_buyer_propensity(spark, medium)
+    assert scores.inputFiles() and not any("ticket_sales" in file for file in scores.inputFiles())
