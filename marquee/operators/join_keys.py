@@ -8,7 +8,7 @@ each other column however often it occurs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,13 +18,17 @@ from marquee.functions.text import match_key
 from marquee.sources.staging import new_work_dir, stage_table
 
 
-def column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows (``n``) per ``table_name``, ``column_name`` and ``value``; missing and blank values are left out."""
+def column_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows (``n``) per ``column``, the place in ``columns`` of a table's column, and ``value``.
+
+    Missing and blank values are left out.
+    """
+    place = {column: i for i, column in enumerate(columns)}
     counted = []
     for name, df in tables.items():
-        cells = [F.struct(F.lit(c).alias("column_name"), match_key(df[c].cast("string")).alias("value")) for c in df.columns]
-        counted.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))).filter("value <> ''"))
-    return reduce(DataFrame.unionByName, counted).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        cells = [F.struct(F.lit(place[name, c]).alias("column"), match_key(df[c].cast("string")).alias("value")) for c in df.columns]
+        counted.append(df.select(F.inline(F.array(*cells))).filter("value <> ''"))
+    return reduce(DataFrame.unionByName, counted).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def find_join_keys(tables: Mapping[str, DataFrame], percent: int = 90) -> DataFrame:
@@ -37,16 +41,19 @@ def find_join_keys(tables: Mapping[str, DataFrame], percent: int = 90) -> DataFr
     agree by chance.  Values compare as text, ignoring case and trailing spaces.
     """
     spark = next(iter(tables.values())).sparkSession
-    values = stage_table(column_values(tables), f"{new_work_dir(spark, 'join-keys')}/values")
-    column = ["table_name", "column_name"]
-    filled = values.groupBy(*column).agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("different"))
-    keys = filled.filter(F.col("different") * 100 >= F.col("filled") * percent)
-    keys = keys.select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"), F.col("filled").alias("key_filled"))
-    named = values.select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"), "value", F.col("n").alias("key_n"))
-    pair = [*column, "key_table", "key_column"]
-    met = values.join(named.join(keys.drop("key_filled"), ["key_table", "key_column"]), "value").filter("table_name <> key_table")
-    met = met.groupBy(*pair).agg(F.sum("n").alias("covered"), F.sum("key_n").alias("used"))
-    found = met.join(filled, column).join(keys, ["key_table", "key_column"])
+    columns = [(name, c) for name, df in tables.items() for c in df.columns]
+    values = stage_table(column_values(tables, columns), f"{new_work_dir(spark, 'join-keys')}/values")
+    # One row a column, however large the tables are.
+    counts = values.groupBy("column").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("different")).collect()
+    rows = [(r.column, *columns[r.column], r.filled, r.different * 100 >= r.filled * percent) for r in counts]
+    filled = spark.createDataFrame(rows, "column int, table_name string, column_name string, filled bigint, is_key boolean")
+    held = values.filter(F.col("column").isin([r[0] for r in rows if r[4]]))
+    held = held.select(F.col("column").alias("key"), "value", F.col("n").alias("key_n"))
+    met = values.join(held, "value").groupBy("column", "key").agg(F.sum("n").alias("covered"), F.sum("key_n").alias("used"))
+    keys = filled.select(F.col("column").alias("key"), F.col("table_name").alias("key_table"),
+                         F.col("column_name").alias("key_column"), F.col("filled").alias("key_filled"))
+    found = met.join(F.broadcast(filled), "column").join(F.broadcast(keys), "key").filter("table_name <> key_table")
     return found.filter(F.col("covered") * 100 >= F.col("filled") * percent).select(
-        *pair, (F.col("covered") / F.col("filled")).alias("coverage"), (F.col("used") / F.col("key_filled")).alias("used")
+        "table_name", "column_name", "key_table", "key_column",
+        (F.col("covered") / F.col("filled")).alias("coverage"), (F.col("used") / F.col("key_filled")).alias("used"),
     )

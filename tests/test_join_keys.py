@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import marquee.jobs as jobs
-from marquee.operators.join_keys import find_join_keys
+from marquee.operators.join_keys import column_values, find_join_keys
 from marquee.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -44,3 +44,9 @@ def test_finds_the_date_and_rejects_the_broken_id(spark):
     found = find_join_keys({"shows": shows, "sales": sales}).collect()
     assert [tuple(r) for r in found] == [("sales", "attended", "shows", "day", 1.0, 1.0)]
     assert find_join_keys({"shows": shows.limit(0), "sales": sales}).isEmpty()
+
+
+def test_values_are_grouped_by_column_number(spark):
+    shows = spark.createDataFrame([(1, "A "), (2, "a")], "id int, name string")
+    counted = column_values({"shows": shows}, [("shows", "id"), ("shows", "name")])
+    assert {tuple(r) for r in counted.collect()} == {(0, "1", 1), (0, "2", 1), (1, "a", 2)}
