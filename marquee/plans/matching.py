@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import identity_key, match_key
 from marquee.operators.numbering import number_by_ranges
 from marquee.plans.contacts import UNUSABLE_NAMES
+from marquee.sources.staging import new_work_dir, stage_table
 
 FIELDS = ["first", "last", "street", "phone", "mailbox"]
 #: Levels of agreement; a field missing on either side says nothing.
@@ -134,10 +135,13 @@ def match_contacts(buyers: DataFrame, crm_contacts: DataFrame, crm_details: Data
     ``buyer_email``, ``score`` (the probability that both are one person) and
     ``rank`` (from 1 per contact, best first).
     """
-    everyone, records = contact_records(crm_contacts, crm_details), buyer_records(buyers)
+    work_dir = new_work_dir(buyers.sparkSession, "matching")
+    everyone = stage_table(contact_records(crm_contacts, crm_details), f"{work_dir}/contacts")
+    records = buyer_records(buyers)
     bought = buyers.select("email")
     alone = everyone.join(bought, "email", "left_anti")
-    candidates = agreement(neighbours(alone, records), alone, records)
+    # Learning and scoring both read the compared pairs.
+    candidates = stage_table(agreement(neighbours(alone, records), alone, records), f"{work_dir}/candidates")
     known = everyone.join(bought, "email").select(F.col("key").alias("contact"), F.col("email").alias("buyer"))
 
     def patterns(pairs: DataFrame) -> Counter:

@@ -48,3 +48,9 @@ def test_learned_weights_follow_planted_shares():
     assert abs(share - 0.1) < 0.02
     assert np.allclose(is_match[:, 2], 0.9, atol=0.05) and np.allclose(is_other[:, 2], 0.1, atol=0.02)
     assert learn_weights(Counter(), Counter())[2] > 0
+
+
+def test_pairs_are_compared_once(spark, small_dir):
+    crm, details = (read_table(spark, small_dir, name) for name in ("crm_contacts", "crm_contact_details"))
+    found = match_contacts(jobs.golden_contacts(spark, small_dir), crm, details)
+    assert not any("crm_contact" in file for file in found.inputFiles())
