@@ -25,6 +25,11 @@ from marquee.plans.run import MigrationRun
 from marquee.sources.csv_files import csv_export
 
 TICKET_FIELDS = ["ticket_class", "date_attending", "amount", "legacy_order_id", "attend_date", "event_key", "date"]
+#: What the upload files say of a line; addresses and phones are in the contact file.
+LINE_COLUMNS = [
+    "line_no", "account_id", "contact_id", "campaign_id", "opportunity_id", "legacy_order_id", "date",
+    *orders.TICKET_SOURCE_COLUMNS,
+]
 
 
 def patch_records(df: DataFrame, patches: DataFrame, record_type: str, key: str, fields: list[str]) -> DataFrame:
@@ -88,7 +93,7 @@ def migrate(run: MigrationRun) -> DataFrame:
         contacts.link_contacts_to_sales(facts, merged, keep=TICKET_FIELDS)
         .join(shows, on_show, "left")
         .join(order_ids, of_line == F.col("_order"), "left")
-        .drop("_title", "_date", "_order")
+        .select(LINE_COLUMNS)
     ))
 
     csv_export(merged.drop("contact_id", "account_id"), run.export_path("contacts_csv"), header=True)

@@ -103,3 +103,12 @@ def test_last_hand_patch_wins_and_unknown_keys_change_nothing(spark):
     patched = patch_records(people, patches, "contact", "email", ["first_name", "last_name"])
     assert sorted(tuple(r) for r in patched.collect()) == [
         ("ann@example.com", "Ann", "Lee"), ("bob@example.com", "Bob", None)]
+
+
+def test_compressed_files_read_alike(spark, scratch):
+    rows = [("a\nb", None), ("", "\\N"), (" c ", '"')]
+    df = spark.createDataFrame(rows, "x string, y string")
+    csv_export(df, f"{scratch}/t.csv", header=True, compression="gzip")
+    back = csv_load(spark, f"{scratch}/t.csv", df.schema)
+    assert all(file.endswith(".gz") for file in back.inputFiles())
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
