@@ -55,3 +55,8 @@ def test_events_reach_lines_by_broadcast(spark, small_dir):
     text = plan_text(df)
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text or "email_key" in text
+
+
+def test_staged_lines_leave_addresses_to_the_contact_table(spark, small_dir):
+    links = MigrationRun.open(spark, small_dir).line_links()
+    assert not {"address_line_1", "phone"} & set(links.columns) and {"email", "first_name", "last_name"} <= set(links.columns)
