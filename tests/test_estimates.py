@@ -128,6 +128,9 @@ def test_repeat_buyer_auc(spark, medium):
     assert auc >= 0.6
 
 
-def test_propensity_reads_the_sales_once(spark, medium):
-    scores = jobs.repeat_buyer_propensity(spark, medium)
-    assert scores.inputFiles() and not any("ticket_sales" in file for file in scores.inputFiles())
+def test_propensity_scores_staged_features(spark):
+    # Made up for the test: every other buyer comes back.
+    rows = [(f"b{i}", f"201{y}-05-01", "show", f"5/1/201{y}", i) for i in range(40) for y in ((6, 9) if i % 2 else (6,))]
+    facts = spark.createDataFrame(rows, "email_key string, d string, event_key string, date_key string, amount int")
+    scores = models.repeat_buyer_propensity(facts.withColumn("attend_date", facts.d.cast("date")))
+    assert scores.count() == 40 and any("features" in file for file in scores.inputFiles())
