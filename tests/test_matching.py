@@ -50,7 +50,14 @@ def test_learned_weights_follow_planted_shares():
     assert learn_weights(Counter(), Counter())[2] > 0
 
 
-def test_pairs_are_compared_once(spark, small_dir):
-    crm, details = (read_table(spark, small_dir, name) for name in ("crm_contacts", "crm_contact_details"))
-    found = match_contacts(jobs.golden_contacts(spark, small_dir), crm, details)
-    assert not any("crm_contact" in file for file in found.inputFiles())
+def test_scores_come_from_staged_pairs(spark):
+    # Made up for the test: one person under two emails.
+    buyers = spark.createDataFrame(
+        [("ann@old.test", "Ann", "Lee", "1 Elm St", "215 555 0100")],
+        "email string, first_name string, last_name string, address_line_1 string, phone string")
+    crm = spark.createDataFrame(
+        [("c1", "ann@new.test", "Ann", "Lee")], "contact_id string, email string, first_name string, last_name string")
+    details = spark.createDataFrame([("c1", "1 Elm St", "215 555 0100")], "contact_id string, mailing_street string, phone string")
+    found = match_contacts(buyers, crm, details)
+    assert [(r.contact_id, r.buyer_email) for r in found.collect()] == [("c1", "ann@old.test")]
+    assert any("candidates" in file for file in found.inputFiles())
