@@ -8,10 +8,11 @@ changed.  An export that was loaded already, whole or in part, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.numbering import number_by_buckets
+from marquee.operators.quality import row_fingerprint
 from marquee.plans import contacts
 from marquee.plans.handover import campaign_of_show
 from marquee.plans.loading import FIRST_LINES_SQL, duck_recode, sales_facts, without_repeats
@@ -27,6 +28,11 @@ LINE_COLUMNS = [*ORDER_KEY, "amount", "ticket_class", "attend_date", "date_atten
 BOOK_SCHEMA = "version bigint, export string, orders bigint"
 
 
+def _order_mark() -> Column:
+    """A 128-bit checksum of what makes lines one order, which joins them with less data than the texts."""
+    return F.substring(F.unhex(row_fingerprint(ORDER_KEY)), 1, 16)
+
+
 class OrderBook:
     """Order numbers that last, on plain files: one folder of order changes and one of lines per export.
 
@@ -70,17 +76,18 @@ class OrderBook:
             lines = lines.join(seen.select("fingerprint"), "fingerprint", "left_anti")
         lines = stage_table(lines, f"{self.path}/lines/version={version}")
 
-        first = F.min(F.struct("line_no", "amount", "ticket_class", "attend_date")).alias("first")
-        touched = lines.filter("email_key is not null").groupBy(*ORDER_KEY).agg(first, F.count(F.lit(1)).alias("added"))
-        known = self.orders()
-        if known is None:
-            touched = touched.withColumn("order_no", F.lit(None).cast("bigint"))
-        else:
-            known = known.select("order_no", *[F.col(c).alias(f"_{c}") for c in ORDER_KEY])
-            same = F.lit(True)
-            for c in ORDER_KEY:
-                same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-            touched = touched.join(known, same, "left").drop(*[f"_{c}" for c in ORDER_KEY])
+        # Known orders and the new lines meet in one grouping, which finds each touched order's number and totals.
+        touched = lines.filter("email_key is not null").select(
+            *ORDER_KEY, F.struct("line_no", "amount", "ticket_class", "attend_date").alias("first"),
+            F.lit(1).alias("tickets"), F.lit(1).alias("added"), F.lit(None).cast("bigint").alias("order_no"),
+        )
+        known = self._read("orders", list(loaded.values()))
+        if known is not None:
+            earlier = known.select(*ORDER_KEY, "first", F.col("added").alias("tickets"), F.lit(0).alias("added"), "order_no")
+            touched = touched.unionByName(earlier)
+        totals = [F.sum(c).cast("bigint").alias(c) for c in ("tickets", "added")]
+        touched = touched.groupBy(*ORDER_KEY).agg(F.min("first").alias("first"), *totals, F.max("order_no").alias("order_no"))
+        touched = touched.filter("added > 0")
         touched = stage_table(touched, f"{self.path}/touched/version={version}")
         numbered = 0 if known is None else known.agg(F.coalesce(F.max("order_no"), F.lit(0))).first()[0]
         new = touched.filter("order_no is null").drop("order_no").withColumn("_line", F.col("first.line_no"))
@@ -93,8 +100,7 @@ class OrderBook:
 
     def changes(self, version: int) -> DataFrame:
         """The orders that an export created or added tickets to."""
-        touched = self._read("orders", [version]).select("order_no", "added")
-        return touched.join(self.orders(until=version), "order_no").select(
+        return self._read("orders", [version]).select(
             "order_no",
             F.when(F.col("added") < F.col("tickets"), "update").otherwise("create").alias("action"),
             "tickets",
@@ -104,13 +110,14 @@ class OrderBook:
             F.col("email_key").alias("email"),
             "event_key",
             F.col("first.attend_date").alias("attend_date"),
+            _order_mark().alias("order_mark"),
         )
 
 
 def migrate_export(inputs: MigrationInputs, lines: DataFrame, export: str, work_dir: str) -> DataFrame:
     """Migrate one export of raw lines into the order book and contact table below ``work_dir``.
 
-    Writes what the CRM has to be told, as CSV files below
+    Writes what the CRM has to be told, as gzipped CSV files below
     ``{work_dir}/exports/{version}``: ``orders_csv`` (new and changed orders)
     and ``tickets_csv`` (the export's tickets), each with the contact and
     campaign IDs known so far.  Returns the new and changed orders.  Give every
@@ -123,26 +130,30 @@ def migrate_export(inputs: MigrationInputs, lines: DataFrame, export: str, work_
     golden = ContactTable(spark, f"{work_dir}/contacts").merge(lines, export)
     extras = contacts.dedupe_extra_contacts(contacts.fill_placeholder_names(inputs.extra_contacts))
     people = contacts.attach_crm_contact_ids(contacts.merge_extra_contacts(golden, extras), inputs.crm_contacts)
-    people = stage_table(people, f"{work_dir}/people/version={version}")
+    people = people.select("email", "account_id", "contact_id", "first_name", "last_name")
     shows = campaign_of_show(inputs.show_list, inputs.crm_campaigns)
 
-    def with_ids(df: DataFrame, names: list[str]) -> DataFrame:
+    def with_campaign(df: DataFrame) -> DataFrame:
         of_show = (F.col("event_key") == F.col("_title")) & (F.col("attend_date") == F.col("_date"))
-        return df.join(shows, of_show, "left").join(people.select("email", "contact_id", "account_id", *names), "email", "left")
+        return df.join(shows, of_show, "left")
 
+    # An order has one buyer, so contacts are looked up once per order and reach its tickets with the order number.
     changes, to = book.changes(version), f"{work_dir}/exports/{version}"
+    orders = stage_table(changes.join(people, "email", "left"), f"{work_dir}/upload/version={version}")
     order_columns = ["order_no", "action", "account_id", "contact_id", "campaign_id", "amount", "attend_date", "description"]
-    csv_export(with_ids(changes, []).select(order_columns), f"{to}/orders_csv", header=True)
-    keys = book.orders(until=version).select("order_no", *[F.col(c).alias(f"_{c}") for c in ORDER_KEY])
-    same = F.col("email_key") == F.col("_email_key")
-    for c in ORDER_KEY[1:]:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    tickets = with_ids(book.lines(version).withColumn("email", F.col("email_key")), ["first_name", "last_name"])
+    csv_export(with_campaign(orders).select(order_columns), f"{to}/orders_csv", header=True, compression="gzip")
+    tickets = with_campaign(book.lines(version)).select(
+        "line_no", "campaign_id", "ticket_class", "date_attending", "amount",
+        F.when(F.col("email_key").isNotNull(), _order_mark()).alias("order_mark"),
+    )
+    buyers = orders.select("order_mark", "order_no", "account_id", "contact_id", "first_name", "last_name", "email")
+    of_orders = tickets.filter("order_mark is not null").join(buyers, "order_mark", "left")
+    tickets = of_orders.unionByName(tickets.filter("order_mark is null"), allowMissingColumns=True)
     ticket_columns = [
         "line_no", "order_no", "account_id", "contact_id", "campaign_id", "ticket_class", "date_attending",
         "first_name", "last_name", "amount", "email",
     ]
-    csv_export(tickets.join(keys, same, "left").select(ticket_columns), f"{to}/tickets_csv", header=True)
+    csv_export(tickets.select(ticket_columns), f"{to}/tickets_csv", header=True, compression="gzip")
     return changes
 
 

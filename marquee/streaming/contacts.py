@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.contacts import contact_state, contacts_from_state, merge_contact_state
+from marquee.plans.contacts import contact_state, contacts_from_state, line_states, merge_contact_state
 from marquee.plans.loading import sales_facts
 from marquee.sources.schemas import RAW_SALES_SCHEMA
-from marquee.sources.staging import stage_table
 from marquee.streaming.common import read_batches, run_to_completion, sales_stream
 
 MANIFEST_SCHEMA = "version bigint, bucket int, written bigint, batch string"
@@ -59,7 +58,8 @@ class ContactTable:
         return F.pmod(F.xxhash64(email), F.lit(self.buckets)).cast("int")
 
     def _write(self, df: DataFrame, name: str, version: int, email: str) -> None:
-        bucketed = df.withColumn("bucket", self._bucket(email)).hint("rebalance", "bucket")
+        # Rows were just grouped; moving them once more by bucket would only make for fewer files.
+        bucketed = df.withColumn("bucket", self._bucket(email))
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{name}/version={version}")
 
     def merge(self, lines: DataFrame, batch: str) -> DataFrame:
@@ -68,12 +68,11 @@ class ContactTable:
         if batch in merged:
             return self.contacts()
         version = newest + 1
-        arrived = stage_table(contact_state(sales_facts(lines)).withColumn("bucket", self._bucket("email_key")),
-                              f"{self.path}/arrived/version={version}")
-        touched = {r.bucket: version for r in arrived.select("bucket").distinct().collect()}
+        arrived = line_states(sales_facts(lines))
+        touched = {r.bucket: version for r in arrived.select(self._bucket("email_key").alias("bucket")).distinct().collect()}
         if touched:
             before = self._read("state", {b: v for b, v in written.items() if b in touched}, self._no_state)
-            self._write(merge_contact_state(before, arrived.drop("bucket")), "state", version, "email_key")
+            self._write(merge_contact_state(before, arrived), "state", version, "email_key")
             self._write(contacts_from_state(self._read("state", touched, self._no_state)), "contacts", version, "email")
         self._commit(version, {**written, **touched}, [*merged, batch])
         return self.contacts()

@@ -38,6 +38,18 @@ def test_order_numbers_do_not_depend_on_how_lines_were_exported(spark, small_dir
     assert before == {number: after[number] for number in before}
 
 
+def test_changes_are_read_from_their_own_export_alone(spark, small_dir, scratch):
+    sales, rules = read_table(spark, small_dir, "ticket_sales"), read_table(spark, small_dir, "label_rules")
+    low, high = sales.agg(F.min("line_no"), F.max("line_no")).first()
+    book = book_of(spark, scratch, sales, rules, [(low + high) // 2])
+    changes = book.changes(2)
+    assert all("/orders/version=2/" in file for file in changes.inputFiles())
+    totals = {row.order_no: row.tickets for row in book.orders().collect()}
+    changed = changes.collect()
+    assert {row.action for row in changed} == {"create", "update"}
+    assert all(row.tickets == totals[row.order_no] for row in changed)
+
+
 def test_loading_an_export_again_changes_nothing(spark, small_dir, scratch):
     inputs = MigrationInputs.from_parquet(spark, small_dir)
     first = migrate_export(inputs, inputs.ticket_sales, "a", scratch)
