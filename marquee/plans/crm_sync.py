@@ -44,13 +44,10 @@ def returned_orders(crm_opportunities: DataFrame) -> DataFrame:
     ).select("opportunity_id", *ORDER)
 
 
-def reconcile_tickets_by_opportunity(
-    facts: DataFrame, crm_contacts: DataFrame, crm_opportunities: DataFrame, crm_tickets: DataFrame
-) -> DataFrame:
-    """Ticket lines expected and tickets loaded per order, with the order's CRM opportunities.
+def expected_by_buyer(facts: DataFrame, crm_contacts: DataFrame) -> DataFrame:
+    """Ticket lines per order number, or per email and date where there is none, with the email's CRM account.
 
-    Tickets whose opportunity the CRM did not return, and lines without order
-    number, account and date, are counted under the order whose columns are NULL.
+    Only emails are looked up: the many orders without one would all meet in one task of the join.
     """
     number = real_order(F.col("legacy_order_id"))
     lines = (
@@ -61,8 +58,20 @@ def reconcile_tickets_by_opportunity(
         )
         .groupBy("_no", "email", "_date")
         .agg(F.count(F.lit(1)).alias("expected"))
-        .join(crm_ids_by_email(crm_contacts), "email", "left")
     )
+    by_email = lines.filter("email is not null").join(crm_ids_by_email(crm_contacts), "email", "left")
+    return by_email.unionByName(lines.filter("email is null"), allowMissingColumns=True)
+
+
+def reconcile_tickets_by_opportunity(
+    facts: DataFrame, crm_contacts: DataFrame, crm_opportunities: DataFrame, crm_tickets: DataFrame
+) -> DataFrame:
+    """Ticket lines expected and tickets loaded per order, with the order's CRM opportunities.
+
+    Tickets whose opportunity the CRM did not return, and lines without order
+    number, account and date, are counted under the order whose columns are NULL.
+    """
+    lines = expected_by_buyer(facts, crm_contacts)
     orders = returned_orders(crm_opportunities)
     tickets = crm_tickets.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("loaded"))
     parts = [
