find_join_keys: match values in one pass over the tables

Symptom: the values of all tables were staged, read three times and shuffled again for both sides of a join.
Evidence: 42.5 million rows were read for 4.7 million rows of input, and 159 MB of values were staged.
Fix: each value is grouped once with the columns that hold it; totals per pair of columns give keys and coverage.
Effect: at 1 GB of input CPU 1326 -> 1339 s, shuffle 5.84 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.47 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7844 -> 7377 s, shuffle 32.41 -> 27.18 GB, spill 3.25 -> 3.15 GB, read 26.17 -> 8.81 GB, longest task 57 -> 67 s, peak JVM execution memory of a task 940 -> 952 MB; with hot keys, at 1 GB of input CPU 1282 -> 1244 s, shuffle 5.83 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 1.46 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,11 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
-from marquee.sources.staging import new_work_dir, stage_table
+
+FOUND_SCHEMA = (
+    "table_name string, column_name string, key_table string, key_column string, coverage double, used double"
+)
 
 
 def column_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
@@ -31,6 +34,20 @@ def column_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str,
     return reduce(DataFrame.unionByName, counted).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def shared_values(values: DataFrame) -> DataFrame:
+    """Totals over the values that a ``column`` and a ``key`` column share, itself included.
+
+    ``covered`` and ``used`` are the rows of the column and of the key column
+    with such values, ``different`` is the number of values.
+    """
+    holder = F.struct(F.col("column").alias("key"), F.col("n").alias("key_n"))
+    # Every row of a value gets all columns that hold it, at most one entry a column.
+    held = values.select("column", "n", F.collect_list(holder).over(Window.partitionBy("value")).alias("_holders"))
+    return held.select("column", "n", F.inline("_holders")).groupBy("column", "key").agg(
+        F.sum("n").alias("covered"), F.sum("key_n").alias("used"), F.count(F.lit(1)).alias("different")
+    )
+
+
 def find_join_keys(tables: Mapping[str, DataFrame], percent: int = 90) -> DataFrame:
     """Pairs of a column and a key column of another table that holds most of its values.
 
@@ -42,18 +59,14 @@ def find_join_keys(tables: Mapping[str, DataFrame], percent: int = 90) -> DataFr
     """
     spark = next(iter(tables.values())).sparkSession
     columns = [(name, c) for name, df in tables.items() for c in df.columns]
-    values = stage_table(column_values(tables, columns), f"{new_work_dir(spark, 'join-keys')}/values")
-    # One row a column, however large the tables are.
-    counts = values.groupBy("column").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("different")).collect()
-    rows = [(r.column, *columns[r.column], r.filled, r.different * 100 >= r.filled * percent) for r in counts]
-    filled = spark.createDataFrame(rows, "column int, table_name string, column_name string, filled bigint, is_key boolean")
-    held = values.filter(F.col("column").isin([r[0] for r in rows if r[4]]))
-    held = held.select(F.col("column").alias("key"), "value", F.col("n").alias("key_n"))
-    met = values.join(held, "value").groupBy("column", "key").agg(F.sum("n").alias("covered"), F.sum("key_n").alias("used"))
-    keys = filled.select(F.col("column").alias("key"), F.col("table_name").alias("key_table"),
-                         F.col("column_name").alias("key_column"), F.col("filled").alias("key_filled"))
-    found = met.join(F.broadcast(filled), "column").join(F.broadcast(keys), "key").filter("table_name <> key_table")
-    return found.filter(F.col("covered") * 100 >= F.col("filled") * percent).select(
-        "table_name", "column_name", "key_table", "key_column",
-        (F.col("covered") / F.col("filled")).alias("coverage"), (F.col("used") / F.col("key_filled")).alias("used"),
-    )
+    # One row a pair of columns, however large the tables are. A column also meets itself, in all of its values.
+    pairs = shared_values(column_values(tables, columns)).collect()
+    own = {r.column: r for r in pairs if r.column == r.key}
+    keys = {c for c, r in own.items() if r.different * 100 >= r.covered * percent}
+    found = [
+        (*columns[r.column], *columns[r.key], r.covered / own[r.column].covered, r.used / own[r.key].covered)
+        for r in pairs
+        if r.key in keys and columns[r.column][0] != columns[r.key][0]
+        and r.covered * 100 >= own[r.column].covered * percent
+    ]
+    return spark.createDataFrame(found, FOUND_SCHEMA)

@@ -8,9 +8,10 @@ from collections import Counter
 import pytest
 
 import marquee.jobs as jobs
-from marquee.operators.join_keys import column_values, find_join_keys
+from marquee.operators.join_keys import column_values, find_join_keys, shared_values
 from marquee.sources.tables import read_table
 from tests.conftest import data_root
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -50,3 +51,20 @@ def test_values_are_grouped_by_column_number(spark):
     shows = spark.createDataFrame([(1, "A "), (2, "a")], "id int, name string")
     counted = column_values({"shows": shows}, [("shows", "id"), ("shows", "name")])
     assert {tuple(r) for r in counted.collect()} == {(0, "1", 1), (0, "2", 1), (1, "a", 2)}
+
+
+def test_tables_are_read_once(spark, small_dir):
+    tables = {name: read_table(spark, small_dir, name) for name in ("show_list", "crm_campaigns")}
+    columns = [(name, c) for name, df in tables.items() for c in df.columns]
+    met = shared_values(column_values(tables, columns))
+    text = plan_text(met)
+    assert text.count("FileScan") == len(tables) and "Join" not in text
+    assert all(row.different <= row.covered and row.different <= row.used for row in met.collect())
+
+
+def test_blank_and_repeated_values_count_as_rows_not_as_values(spark):
+    # Made-up tables: one column without a value, one value in both columns of a table.
+    left = spark.createDataFrame([("a", None), ("a", " "), ("B ", None)], "x string, nothing string")
+    right = spark.createDataFrame([("A", "a"), ("b", "c")], "k string, other string")
+    found = find_join_keys({"left": left, "right": right}).collect()
+    assert {tuple(r) for r in found} == {("left", "x", "right", "k", 1.0, 1.0)}
